@@ -27,6 +27,16 @@ def existing_keys(table: DataFrame, key: str) -> DataFrame:
     return table.select(key).filter(F.col(key).isNotNull()).distinct()
 
 
+def drop_loaded_keys(rows: DataFrame, loaded_keys: DataFrame, key: str = "salesid") -> DataFrame:
+    """Drop rows whose key is in ``loaded_keys`` (a large, distinct key set).
+
+    The rows' own distinct keys are first matched against the loaded keys by an inner
+    join, where Spark broadcasts the small side and streams the large one without a
+    shuffle; only the (few) matches are then anti-joined."""
+    hits = rows.select(key).distinct().join(loaded_keys, key)
+    return rows.join(hits, key, "left_anti")
+
+
 @dataclass
 class NewRows:
     """Incoming rows with unseen keys, and a one-row frame counting the skipped ones."""
