@@ -1,0 +1,64 @@
+"""Compare a Spark result with reference SQL run by DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+from decimal import Decimal
+
+import duckdb
+
+TABLES = ("products", "products_batch", "stores", "cities_lookup", "calendar",
+          "sales_extract", "sales_batch")
+
+
+def run_sql(source_dir: str, sql: str):
+    con = duckdb.connect()
+    for t in TABLES:
+        path = os.path.join(source_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return float(f"{v:.9g}")
+    if isinstance(v, Decimal):
+        return v.normalize() if v != 0 else Decimal(0)
+    if isinstance(v, (dt.datetime,)):
+        return v.date() if v.time() == dt.time(0) else v
+    return v
+
+
+def _key(row):
+    return tuple((x is None, str(type(x)), str(x)) for x in row)
+
+
+def normalized(rows):
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
+
+
+def assert_same(df, source_dir: str, sql: str, ordered: bool = False):
+    """Same column names and the same multiset of rows (or sequence, if ordered)."""
+    cols, expected = run_sql(source_dir, sql)
+    assert df.columns == cols, (df.columns, cols)
+    got = [tuple(r) for r in df.collect()]
+    if ordered:
+        g = [tuple(_norm(v) for v in r) for r in got]
+        e = [tuple(_norm(v) for v in r) for r in expected]
+    else:
+        g, e = normalized(got), normalized(expected)
+    if g != e:
+        missing = [r for r in e if r not in g][:5]
+        extra = [r for r in g if r not in e][:5]
+        raise AssertionError(f"{len(g)} rows vs {len(e)} expected; missing {missing}; extra {extra}")
