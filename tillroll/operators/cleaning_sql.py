@@ -42,5 +42,3 @@ IS_WEEKEND_SQL = (f"SELECT dateid, coalesce(dayofweek({PARSED_DATE}) IN (0, 6),
                   "FROM calendar")
 
 DATEID_TO_INT_SQL = f"WITH {SALES_BATCH_TYPED_CTE} SELECT batch_line, dateid, valid FROM batch_typed"
-
-LOWERCASE_COLUMNS_SQL = "SELECT storeid, storename, city, region FROM stores"
