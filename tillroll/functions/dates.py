@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import strip_ws
@@ -58,6 +58,17 @@ def is_weekend(date_col: Column | str) -> Column:
 _NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 
 
+def _dateid_parts(s: Column) -> tuple[Column, Column]:
+    """Integer and validity of an already stripped date-key text."""
+    missing = s.isNull() | (s == "") | (F.lower(s) == "nan")
+    numeric = s.rlike(_NUMBER)
+    whole = F.substring_index(s, ".", 1)
+    integer = F.when(whole.isin("", "+", "-"), F.lit(0).cast("bigint")).otherwise(whole.try_cast("bigint"))
+    value = F.when(~missing & numeric, integer)
+    valid = missing | (numeric & value.isNotNull())
+    return value, valid
+
+
 def dateid_text_to_long(col: Column | str) -> tuple[Column, Column]:
     """Turn a date key delivered as text into ``(dateid bigint, valid boolean)``.
 
@@ -66,18 +77,19 @@ def dateid_text_to_long(col: Column | str) -> tuple[Column, Column]:
     toward zero (``20250104.0`` gives 20250104). Any other text, or a number beyond the
     64-bit range, gives null and not valid.
     """
-    s = strip_ws(F.col(col) if isinstance(col, str) else col)
-    missing = s.isNull() | (s == "") | (F.lower(s) == "nan")
-    numeric = s.rlike(_NUMBER)
-    sign = F.regexp_extract(s, r"^([+-]?)", 1)
-    digits = F.regexp_extract(s, r"^[+-]?([0-9]*)", 1)
-    whole = F.concat(sign, F.when(digits == "", F.lit("0")).otherwise(digits))
-    value = F.when(~missing & numeric, whole.try_cast("bigint"))
-    valid = missing | (numeric & value.isNotNull())
-    return value, valid
+    return _dateid_parts(strip_ws(F.col(col) if isinstance(col, str) else col))
+
+
+def with_dateid_as_long(df: DataFrame, column: str = "dateid", valid: str = "valid") -> DataFrame:
+    """:func:`dateid_text_to_long` applied to a frame: ``column`` becomes the integer
+    and ``valid`` is added. The text is stripped once into its own projection, so the
+    white-space regular expression runs once per row however often it is used."""
+    stripped = df.withColumn("_dateid_text", strip_ws(F.col(column)))
+    value, ok = _dateid_parts(F.col("_dateid_text"))
+    return stripped.withColumn(valid, ok).withColumn(column, value).drop("_dateid_text")
 
 
 def dateid_to_day(col: Column | str) -> Column:
     """The calendar day a ``yyyymmdd`` key names; null when it names no real day."""
-    text = F.col(col).cast("string") if isinstance(col, str) else col.cast("string")
-    return F.when(text.rlike(r"^[0-9]{8}$"), F.try_to_date(text, "yyyyMMdd"))
+    key = F.col(col) if isinstance(col, str) else col
+    return F.when(key.between(10000101, 99991231), F.try_to_date(key.cast("string"), "yyyyMMdd"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import (
     DEFAULT_DATE_FORMAT,
-    dateid_text_to_long,
+    with_dateid_as_long,
     is_weekend,
     iso_week,
     parse_date_text,
@@ -75,8 +75,7 @@ def with_calendar_flags(calendar: DataFrame, fmt: str = DEFAULT_DATE_FORMAT) ->
 def dateid_to_int(batch: DataFrame, column: str = "dateid") -> DataFrame:
     """Replace a text date key by its integer and add ``valid`` (false for text that
     is not a number). See :func:`tillroll.functions.dates.dateid_text_to_long`."""
-    value, valid = dateid_text_to_long(F.col(column))
-    return batch.withColumn("valid", valid).withColumn(column, value)
+    return with_dateid_as_long(batch, column, "valid")
 
 
 # ---- jobs over a source folder -------------------------------------------------------

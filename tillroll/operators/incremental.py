@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import dateid_text_to_long, dateid_to_day
+from tillroll.functions.dates import dateid_to_day, with_dateid_as_long
 from tillroll.operators.common import distinct_if
 from tillroll.schemas import PRODUCT_COLUMNS, SALES_COLUMNS
 from tillroll.sources.tables import read_table
@@ -81,8 +81,7 @@ def sales_batch_latest(batch: DataFrame, valid_only: bool = False) -> DataFrame:
     With ``valid_only``, rows whose date text is not a number are dropped before the
     latest row is chosen; otherwise the latest row is chosen first and may be invalid.
     """
-    value, valid = dateid_text_to_long(F.col("dateid"))
-    typed = batch.withColumn("valid", valid).withColumn("dateid", value)
+    typed = with_dateid_as_long(batch)
     if valid_only:
         typed = typed.filter("valid")
     return latest_per_key(typed, "salesid", columns=SALES_COLUMNS + ["valid"])
@@ -117,9 +116,7 @@ def batch_change_audit(extract: DataFrame, batch: DataFrame) -> DataFrame:
     it in every column (nulls equal); a date text that is not a number is a change."""
     loaded = extract.distinct()
     per_key = loaded.groupBy("salesid").agg(F.count(F.lit(1)).alias("n_loaded_rows"))
-    value, valid = dateid_text_to_long(F.col("dateid"))
-    incoming = (batch.select("batch_line", "salesid", value.alias("dateid"), valid.alias("_valid"),
-                             "productid", "storeid", "qtysold", "revenue")
+    incoming = (with_dateid_as_long(batch.select("batch_line", *SALES_COLUMNS), valid="_valid")
                 .join(per_key, "salesid"))
     same = loaded.select(*[F.col(c).alias(f"_l_{c}") for c in SALES_COLUMNS], F.lit(True).alias("_same"))
     cond = [incoming[c].eqNullSafe(same[f"_l_{c}"]) for c in SALES_COLUMNS] + [incoming["_valid"]]
@@ -140,8 +137,8 @@ def late_sales_report(batch: DataFrame, allowance_days: int = 30,
     per-block table, and the within-block running maximum is a window partitioned by
     block. No task ever holds more than one block.
     """
-    value, _ = dateid_text_to_long(F.col("dateid"))
-    days = (batch.select("batch_line", "salesid", dateid_to_day(value).alias("sale_day"))
+    typed = with_dateid_as_long(batch.select("batch_line", "salesid", "dateid"))
+    days = (typed.select("batch_line", "salesid", dateid_to_day("dateid").alias("sale_day"))
             .filter(F.col("sale_day").isNotNull())
             .withColumn("_block", F.floor(F.col("batch_line") / F.lit(block_lines)).cast("bigint")))
     block_max = days.groupBy("_block").agg(F.max("sale_day").alias("_bmax"))

@@ -37,11 +37,18 @@ def _null_flag(df: DataFrame, name: str) -> Column:
     return (c.isNull() | F.isnan(c)) if _is_float(df.schema[name].dataType) else c.isNull()
 
 
+# Whole text that strips to one of HIDDEN_NULL_TEXTS: one anchored match, which fails
+# at the first character of ordinary values instead of rewriting every value.
+_HIDDEN_NULL_PATTERN = r"(?U)^\s*(?:NaN|NULL)?\s*\z"
+
+
 def _hidden_flag(df: DataFrame, name: str) -> Column:
-    c = F.col(name)
-    flag = strip_ws(c.cast("string")).isin(*HIDDEN_NULL_TEXTS)
-    # A float NaN is already counted as missing, so it is not a hidden null as well.
-    return (flag & ~F.isnan(c)) if _is_float(df.schema[name].dataType) else flag
+    """Whether a value looks missing without being null. Only text can: numbers,
+    dates and booleans never print as blank, 'NaN' or 'NULL' (a float NaN already
+    counts as missing)."""
+    if not isinstance(df.schema[name].dataType, T.StringType):
+        return F.lit(False)
+    return F.coalesce(F.col(name).rlike(_HIDDEN_NULL_PATTERN), F.lit(False))
 
 
 def profile_shape(datasets: Mapping[str, DataFrame]) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions.dates import dateid_text_to_long
+from tillroll.functions.dates import with_dateid_as_long
 from tillroll.operators.incremental import drop_loaded_keys, existing_keys, latest_per_key
 from tillroll.schemas import MONEY, SALES_COLUMNS
 from tillroll.sources.storage import committed_children, path_exists
@@ -48,8 +48,7 @@ def read_deliveries(spark: SparkSession, path: str, file_glob: str | None = None
 
 
 def _valid_lines(batch: DataFrame) -> DataFrame:
-    value, valid = dateid_text_to_long(F.col("dateid"))
-    return batch.withColumn("_valid", valid).filter("_valid").withColumn("dateid", value).drop("_valid")
+    return with_dateid_as_long(batch, valid="_valid").filter("_valid").drop("_valid")
 
 
 class StreamedFact:
