@@ -78,13 +78,18 @@ def upsert(target: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
 def sales_batch_latest(batch: DataFrame, valid_only: bool = False) -> DataFrame:
     """Latest incoming row per sales key with an integer ``dateid`` and ``valid``.
 
-    With ``valid_only``, rows whose date text is not a number are dropped before the
-    latest row is chosen; otherwise the latest row is chosen first and may be invalid.
+    With ``valid_only``, rows whose date text is not a number are passed over: the
+    latest valid row wins, and a key without one comes out not valid. Otherwise the
+    latest row wins and may be invalid. Either way rows are not filtered before the
+    aggregation, so the date text is parsed once per row.
     """
     typed = with_dateid_as_long(batch)
+    order = "batch_line"
     if valid_only:
-        typed = typed.filter("valid")
-    return latest_per_key(typed, "salesid", columns=SALES_COLUMNS + ["valid"])
+        typed = typed.withColumn("_rank", F.struct(F.col("valid"), F.col("batch_line")))
+        order = "_rank"
+    cols = SALES_COLUMNS + ["valid", "batch_line"]
+    return latest_per_key(typed, "salesid", order=order, columns=cols).drop("_rank")
 
 
 def sales_upsert(target: DataFrame, batch: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -137,9 +142,11 @@ def late_sales_report(batch: DataFrame, allowance_days: int = 30,
     per-block table, and the within-block running maximum is a window partitioned by
     block. No task ever holds more than one block.
     """
+    # Lines without a real day keep a null day, which every max below ignores and the
+    # final lag test rejects. Filtering them out here would make Spark push the filter
+    # under the projection and parse each date key several times.
     typed = with_dateid_as_long(batch.select("batch_line", "salesid", "dateid"))
     days = (typed.select("batch_line", "salesid", dateid_to_day("dateid").alias("sale_day"))
-            .filter(F.col("sale_day").isNotNull())
             .withColumn("_block", F.floor(F.col("batch_line") / F.lit(block_lines)).cast("bigint")))
     block_max = days.groupBy("_block").agg(F.max("sale_day").alias("_bmax"))
     before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
@@ -148,7 +155,7 @@ def late_sales_report(batch: DataFrame, allowance_days: int = 30,
     latest = F.greatest(F.max("sale_day").over(within), F.col("_prior"))
     lagged = (days.join(prior_blocks, "_block", "left").withColumn("_latest", latest)
               .withColumn("lag_days", F.datediff("_latest", "sale_day")))
-    return (lagged.filter(F.col("lag_days") > allowance_days)
+    return (lagged.filter(F.col("sale_day").isNotNull() & (F.col("lag_days") > allowance_days))
             .select("batch_line", "salesid", "sale_day", F.col("lag_days").cast("int")))
 
 

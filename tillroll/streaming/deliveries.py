@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions.dates import with_dateid_as_long
-from tillroll.operators.incremental import drop_loaded_keys, existing_keys, latest_per_key
+from tillroll.operators.incremental import (
+    drop_loaded_keys, existing_keys, latest_per_key, sales_batch_latest,
+)
 from tillroll.schemas import MONEY, SALES_COLUMNS
 from tillroll.sources.storage import committed_children, path_exists
 
@@ -47,8 +48,10 @@ def read_deliveries(spark: SparkSession, path: str, file_glob: str | None = None
     return reader.parquet(path)
 
 
-def _valid_lines(batch: DataFrame) -> DataFrame:
-    return with_dateid_as_long(batch, valid="_valid").filter("_valid").drop("_valid")
+def _latest_valid(batch: DataFrame) -> DataFrame:
+    """Per key, the latest line whose date text is a number; keys without one drop."""
+    latest = sales_batch_latest(batch, valid_only=True)
+    return latest.filter("valid").select(*SALES_COLUMNS, "batch_line")
 
 
 class StreamedFact:
@@ -124,10 +127,9 @@ def stream_sales_load(spark: SparkSession, deliveries: DataFrame, extract: DataF
     base_keys = existing_keys(fact.base(), "salesid")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        lines = _valid_lines(batch)
+        winners = _latest_valid(batch)
         if mode == "append_new":
-            lines = drop_loaded_keys(lines, base_keys)
-        winners = latest_per_key(lines, "salesid", columns=SALES_COLUMNS)
+            winners = drop_loaded_keys(winners, base_keys)
         fact.write_delta(winners, epoch_id)
 
     _run(deliveries, handle, checkpoint, available_now)
@@ -167,9 +169,7 @@ def stream_region_totals(spark: SparkSession, deliveries: DataFrame, extract: Da
     base_keys = existing_keys(fact.base(), "salesid")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        lines = drop_loaded_keys(_valid_lines(batch), base_keys)
-        winners = latest_per_key(lines, "salesid", columns=SALES_COLUMNS)
-        winners = winners.checkpoint(eager=True)
+        winners = drop_loaded_keys(_latest_valid(batch), base_keys).checkpoint(eager=True)
         prior = fact.latest_appended(before_epoch=epoch_id)
         if prior is None:
             added, removed = winners, None
