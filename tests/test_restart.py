@@ -21,7 +21,7 @@ def test_restart_after_any_delivery_gives_one_run(spark, sf001, stop_after):
     extract = read_table(spark, sf001, "sales_extract")
     batch = read_table(spark, sf001, "sales_batch")
     root = _root(spark, "restart")
-    etl.incremental_restart(spark, extract, batch, root, stop_after=stop_after)
+    etl.incremental_restart(spark, extract, batch, root, max_deliveries=stop_after)
     etl.incremental_restart(spark, extract, batch, root)
     again = etl.incremental_restart(spark, extract, batch, root)
     assert_same(again, sf001, etl_sql.INCREMENTAL_RESTART_SQL)
@@ -36,7 +36,7 @@ def test_delivery_written_twice_adds_nothing(spark, sf001):
     # Simulates a crash after a delivery's rows were committed but before it was marked done.
     rows = drop_loaded_keys(sales_batch_latest(batch.filter("batch_id = 1")).filter("valid").drop("valid"),
                             existing_keys(extract, "salesid"))
-    rows.write.parquet(f"{root}/deltas/batch_id=1/run=crashed")
+    rows.write.parquet(f"{root}/deltas/run=crashed/batch_id=1")
     result = etl.incremental_restart(spark, extract, batch, root)
     assert_same(result, sf001, etl_sql.INCREMENTAL_RESTART_SQL)
 

@@ -75,20 +75,22 @@ def upsert(target: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     return kept.select(*cols).unionByName(incoming.select(*cols))
 
 
-def sales_batch_latest(batch: DataFrame, valid_only: bool = False) -> DataFrame:
+def sales_batch_latest(batch: DataFrame, valid_only: bool = False,
+                       extra: Sequence[str] = ()) -> DataFrame:
     """Latest incoming row per sales key with an integer ``dateid`` and ``valid``.
 
     With ``valid_only``, rows whose date text is not a number are passed over: the
     latest valid row wins, and a key without one comes out not valid. Otherwise the
     latest row wins and may be invalid. Either way rows are not filtered before the
-    aggregation, so the date text is parsed once per row.
+    aggregation, so the date text is parsed once per row. ``extra`` columns are
+    carried from the winning row.
     """
     typed = with_dateid_as_long(batch)
     order = "batch_line"
     if valid_only:
         typed = typed.withColumn("_rank", F.struct(F.col("valid"), F.col("batch_line")))
         order = "_rank"
-    cols = SALES_COLUMNS + ["valid", "batch_line"]
+    cols = SALES_COLUMNS + ["valid", "batch_line", *extra]
     return latest_per_key(typed, "salesid", order=order, columns=cols).drop("_rank")
 
 
