@@ -5,7 +5,6 @@ import pytest
 
 from tests.reference import assert_same, run_sql
 from tillroll.operators import distribution, distribution_sql, profiling, profiling_sql
-from tillroll.sources.tables import read_table
 
 CASES = {
     "profile_shape": (profiling.profile_shape_job, profiling_sql.PROFILE_SHAPE_SQL),

@@ -4,7 +4,7 @@ import uuid
 import pytest
 
 from tests.reference import assert_same
-from tillroll.operators.incremental import drop_loaded_keys, existing_keys, sales_batch_latest
+from tillroll.operators.incremental import drop_loaded_keys, sales_batch_latest
 from tillroll.plans import etl, etl_sql
 from tillroll.schemas import SALES_COLUMNS
 from tillroll.session import shared_dir
@@ -35,7 +35,7 @@ def test_delivery_written_twice_adds_nothing(spark, sf001):
     fact.ensure_base(extract.distinct())
     # Simulates a crash after a delivery's rows were committed but before it was marked done.
     rows = drop_loaded_keys(sales_batch_latest(batch.filter("batch_id = 1")).filter("valid").drop("valid"),
-                            existing_keys(extract, "salesid"))
+                            extract)
     rows.write.parquet(f"{root}/deltas/run=crashed/batch_id=1")
     result = etl.incremental_restart(spark, extract, batch, root)
     assert_same(result, sf001, etl_sql.INCREMENTAL_RESTART_SQL)
@@ -70,7 +70,7 @@ def test_stream_restart_resumes_without_repeats(spark, sf001, mode, sql):
     stream = deliveries.read_deliveries(spark, landing, file_glob="*.parquet")
     fact = deliveries.stream_sales_load(spark, stream, extract, root, cp, mode=mode)
     if mode == "append_new":
-        out = drop_loaded_keys(fact.latest_appended().select(*SALES_COLUMNS), existing_keys(fact.base(), "salesid"))
+        out = drop_loaded_keys(fact.latest_appended().select(*SALES_COLUMNS), fact.base())
     else:
         out = fact.read("upsert")
     assert_same(out, sf001, sql)

@@ -27,14 +27,20 @@ def existing_keys(table: DataFrame, key: str) -> DataFrame:
     return table.select(key).filter(F.col(key).isNotNull()).distinct()
 
 
-def drop_loaded_keys(rows: DataFrame, loaded_keys: DataFrame, key: str = "salesid") -> DataFrame:
-    """Drop rows whose key is in ``loaded_keys`` (a large, distinct key set).
+def loaded_hits(rows: DataFrame, loaded: DataFrame, key: str) -> DataFrame:
+    """The distinct keys of ``rows`` that ``loaded`` also holds.
 
-    The rows' own distinct keys are first matched against the loaded keys by an inner
-    join, where Spark broadcasts the small side and streams the large one without a
-    shuffle; only the (few) matches are then anti-joined."""
-    hits = rows.select(key).distinct().join(loaded_keys, key)
-    return rows.join(hits, key, "left_anti")
+    An incoming batch is small next to what is loaded, so its distinct keys are
+    joined to the loaded key column as it is: Spark broadcasts the batch's keys while
+    they are small and streams the loaded column past them, instead of shuffling (or
+    de-duplicating) every loaded key. Only the matches, at most one per incoming key,
+    are de-duplicated."""
+    return rows.select(key).distinct().join(loaded.select(key), key).distinct()
+
+
+def drop_loaded_keys(rows: DataFrame, loaded: DataFrame, key: str = "salesid") -> DataFrame:
+    """Drop rows whose key ``loaded`` holds (see :func:`loaded_hits`)."""
+    return rows.join(loaded_hits(rows, loaded, key), key, "left_anti")
 
 
 @dataclass
@@ -47,11 +53,11 @@ class NewRows:
 def new_rows(batch: DataFrame, loaded: DataFrame, key: str) -> NewRows:
     """Keep incoming rows whose key is not loaded; repeats of a new key all survive.
 
-    ``loaded`` is reduced to its distinct keys first; the anti-join then lets Spark
-    broadcast the key set while it is small and shuffle-join it beyond that."""
-    keys = existing_keys(loaded, key)
-    kept = batch.join(keys, key, "left_anti")
-    skipped = batch.join(keys, key, "left_semi").agg(F.count(F.lit(1)).alias("skipped"))
+    The batch's keys are matched against the loaded ones first (:func:`loaded_hits`);
+    both outputs are joins with those matches only."""
+    hits = loaded_hits(batch, loaded, key)
+    kept = batch.join(hits, key, "left_anti")
+    skipped = batch.join(hits, key, "left_semi").agg(F.count(F.lit(1)).alias("skipped"))
     return NewRows(kept, skipped)
 
 
@@ -106,8 +112,7 @@ def products_new_rows(products: DataFrame, batch: DataFrame) -> DataFrame:
     """Latest incoming row of each product key not yet in the master; incoming rows
     for known keys are ignored even when they differ."""
     winners = latest_per_key(batch, "productid", columns=PRODUCT_COLUMNS)
-    return winners.join(existing_keys(products, "productid"), "productid", "left_anti").select(
-        *PRODUCT_COLUMNS)
+    return drop_loaded_keys(winners, products, "productid").select(*PRODUCT_COLUMNS)
 
 
 def products_upsert(products: DataFrame, batch: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -121,7 +126,8 @@ def batch_change_audit(extract: DataFrame, batch: DataFrame) -> DataFrame:
     """Incoming lines that re-send a loaded key, whether they change it, and how many
     distinct loaded rows the key has. A line is unchanged when some loaded row equals
     it in every column (nulls equal); a date text that is not a number is a change."""
-    loaded = extract.distinct()
+    hits = loaded_hits(batch, extract, "salesid")
+    loaded = extract.join(hits, "salesid", "left_semi").distinct()
     per_key = loaded.groupBy("salesid").agg(F.count(F.lit(1)).alias("n_loaded_rows"))
     incoming = (with_dateid_as_long(batch.select("batch_line", *SALES_COLUMNS), valid="_valid")
                 .join(per_key, "salesid"))
@@ -164,7 +170,7 @@ def late_sales_report(batch: DataFrame, allowance_days: int = 30,
 def delivery_summary(extract: DataFrame, batch: DataFrame) -> DataFrame:
     """Per delivery: lines, lines re-sending a loaded key, keys new to the fact and to
     every earlier delivery, and revenue."""
-    keys = existing_keys(extract, "salesid")
+    keys = loaded_hits(batch, extract, "salesid")
     flagged = batch.join(keys.withColumn("_loaded", F.lit(True)), "salesid", "left")
     per_batch = flagged.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("n_rows"),

@@ -19,8 +19,11 @@ from tillroll.operators import kpis
 from tillroll.schemas import STAR_SCHEMA, TableSpec
 from tillroll.session import run_dir
 
-# Clustering of the fact table: range partitions by date, then date and store order.
+# Clustering of the fact table: ranges and order by date, then store. The sales key
+# ends the range key so that one busy day, or one busy store on that day, can still be
+# split across files.
 FACT_CLUSTER_BY = ("dateid", "storeid")
+FACT_RANGE_BY = ("dateid", "storeid", "salesid")
 
 
 def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
@@ -34,10 +37,10 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def cluster_fact(df: DataFrame) -> DataFrame:
-    """Range-partition by date and sort each partition by date, then store (nulls
-    first), so each written file covers one date range in (date, store) order."""
-    first = FACT_CLUSTER_BY[0]
-    return (df.repartitionByRange(F.col(first).asc_nulls_first())
+    """Range-partition by date (then store and key) and sort each partition by date,
+    then store (nulls first), so each written file covers one range of dates in
+    (date, store) order."""
+    return (df.repartitionByRange(*[F.col(c).asc_nulls_first() for c in FACT_RANGE_BY])
             .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in FACT_CLUSTER_BY]))
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.incremental import (
-    drop_loaded_keys, existing_keys, latest_per_key, sales_batch_latest,
+    drop_loaded_keys, latest_per_key, sales_batch_latest,
 )
 from tillroll.schemas import MONEY, SALES_COLUMNS
 from tillroll.sources.storage import committed_children, path_exists
@@ -98,7 +98,7 @@ class StreamedFact:
             return base
         latest = latest.select(*SALES_COLUMNS)
         if mode == "append_new":
-            return base.unionByName(drop_loaded_keys(latest, existing_keys(base, "salesid")))
+            return base.unionByName(drop_loaded_keys(latest, base))
         kept = base.join(latest.select("salesid"), "salesid", "left_anti")
         return kept.unionByName(latest)
 
@@ -124,7 +124,7 @@ def stream_sales_load(spark: SparkSession, deliveries: DataFrame, extract: DataF
     """
     fact = StreamedFact(spark, root)
     fact.ensure_base(extract.distinct())
-    base_keys = existing_keys(fact.base(), "salesid")
+    base_keys = fact.base().select("salesid")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         winners = _latest_valid(batch)
@@ -166,7 +166,7 @@ def stream_region_totals(spark: SparkSession, deliveries: DataFrame, extract: Da
     if not committed_children(spark, fact.path("base_totals")):
         _region_sums(fact.base(), st, 1).write.parquet(
             fact.path("base_totals", f"run={uuid.uuid4().hex}"))
-    base_keys = existing_keys(fact.base(), "salesid")
+    base_keys = fact.base().select("salesid")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         winners = drop_loaded_keys(_latest_valid(batch), base_keys).checkpoint(eager=True)
@@ -232,7 +232,7 @@ def sales_batch_stream_load_job(spark: SparkSession, source_dir: str) -> DataFra
     fact = stream_sales_load(spark, _deliveries(spark, source_dir),
                              read_table(spark, source_dir, "sales_extract"), root, cp)
     appended = fact.latest_appended().select(*SALES_COLUMNS)
-    return drop_loaded_keys(appended, existing_keys(fact.base(), "salesid"))
+    return drop_loaded_keys(appended, fact.base())
 
 
 def sales_batch_stream_upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:
