@@ -80,12 +80,17 @@ class StreamedFact:
             return None
         return self.spark.read.option("basePath", path).parquet(path)
 
-    def latest_appended(self, before_epoch: int | None = None) -> DataFrame | None:
+    def latest_appended(self, before_epoch: int | None = None,
+                        keys: DataFrame | None = None) -> DataFrame | None:
+        """Per appended key, its latest row; only from epochs before ``before_epoch``
+        and only for ``keys`` when given (the deltas are cut down before grouping)."""
         d = self.deltas()
         if d is None:
             return None
         if before_epoch is not None:
             d = d.filter(F.col("epoch") < before_epoch)
+        if keys is not None:
+            d = d.join(keys.select("salesid").distinct(), "salesid", "left_semi")
         return latest_per_key(d, "salesid", columns=SALES_COLUMNS)
 
     def read(self, mode: str = "append_new") -> DataFrame:
@@ -170,11 +175,10 @@ def stream_region_totals(spark: SparkSession, deliveries: DataFrame, extract: Da
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         winners = drop_loaded_keys(_latest_valid(batch), base_keys).checkpoint(eager=True)
-        prior = fact.latest_appended(before_epoch=epoch_id)
+        prior = fact.latest_appended(before_epoch=epoch_id, keys=winners)
         if prior is None:
             added, removed = winners, None
         else:
-            prior = prior.join(winners.select("salesid"), "salesid", "left_semi")
             both = prior.unionByName(winners)
             current = latest_per_key(both, "salesid", columns=SALES_COLUMNS)
             moved = current.join(prior.select("salesid", F.col("batch_line").alias("_old")), "salesid", "left")
