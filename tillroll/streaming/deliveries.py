@@ -26,7 +26,9 @@ from tillroll.operators.incremental import (
     drop_loaded_keys, latest_per_key, sales_batch_latest,
 )
 from tillroll.schemas import MONEY, SALES_COLUMNS
+from tillroll.session import run_dir, shared_dir
 from tillroll.sources.storage import committed_children, path_exists
+from tillroll.sources.tables import read_table
 
 SALES_BATCH_SCHEMA = T.StructType([
     T.StructField("salesid", T.LongType()), T.StructField("dateid", T.StringType()),
@@ -217,7 +219,6 @@ def read_region_totals(spark: SparkSession, root: str) -> DataFrame:
 # ---- jobs over a source folder -------------------------------------------------------
 
 def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
-    from tillroll.session import run_dir
     root = run_dir(spark, name)
     return root, root + "/_checkpoint"
 
@@ -229,8 +230,6 @@ def _deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
 def sales_batch_stream_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the incoming sales lines and append new keys to the fact; return the
     appended rows (the latest line of each new key)."""
-    from tillroll.session import shared_dir
-    from tillroll.sources.tables import read_table
     shared_dir(spark)
     root, cp = _stream_paths(spark, "stream-load")
     fact = stream_sales_load(spark, _deliveries(spark, source_dir),
@@ -241,8 +240,6 @@ def sales_batch_stream_load_job(spark: SparkSession, source_dir: str) -> DataFra
 
 def sales_batch_stream_upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the incoming sales lines and merge them into the fact; return the fact."""
-    from tillroll.session import shared_dir
-    from tillroll.sources.tables import read_table
     shared_dir(spark)
     root, cp = _stream_paths(spark, "stream-upsert")
     fact = stream_sales_load(spark, _deliveries(spark, source_dir),
@@ -252,8 +249,6 @@ def sales_batch_stream_upsert_job(spark: SparkSession, source_dir: str) -> DataF
 
 def region_totals_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the incoming sales lines and keep region totals current; return them."""
-    from tillroll.session import shared_dir
-    from tillroll.sources.tables import read_table
     shared_dir(spark)
     root, cp = _stream_paths(spark, "stream-region-totals")
     stream_region_totals(spark, _deliveries(spark, source_dir),
