@@ -20,6 +20,8 @@ CASES = {
     "year_over_year_monthly": (kpis.year_over_year_monthly_job, kpis_sql.YEAR_OVER_YEAR_MONTHLY_SQL),
     "revenue_by_standard_city": (kpis.revenue_by_standard_city_job, kpis_sql.REVENUE_BY_STANDARD_CITY_SQL),
     "unsold_products": (kpis.unsold_products_job, kpis_sql.UNSOLD_PRODUCTS_SQL),
+    "store_top_by_region": (kpis.store_top_by_region_job, kpis_sql.STORE_TOP_BY_REGION_SQL),
+    "gross_profit_by_category": (kpis.gross_profit_by_category_job, kpis_sql.GROSS_PROFIT_BY_CATEGORY_SQL),
     "region_revenue_share": (kpis.region_revenue_share_job, kpis_sql.REGION_REVENUE_SHARE_SQL),
 }
 

@@ -138,6 +138,21 @@ def batch_change_audit(extract: DataFrame, batch: DataFrame) -> DataFrame:
                           "n_loaded_rows")
 
 
+def product_change_audit(products: DataFrame, batch: DataFrame) -> DataFrame:
+    """Incoming product rows that re-send a known key, whether they change it (no
+    master row equals them in every column, nulls equal), and how many distinct master
+    rows the key has. Insert-only loading ignores these rows, so this is where price
+    and name changes show up."""
+    hits = loaded_hits(batch, products, "productid")
+    loaded = products.select(*PRODUCT_COLUMNS).join(hits, "productid", "left_semi").distinct()
+    per_key = loaded.groupBy("productid").agg(F.count(F.lit(1)).alias("n_loaded_rows"))
+    incoming = batch.select("batch_line", *PRODUCT_COLUMNS).join(per_key, "productid")
+    same = loaded.select(*[F.col(c).alias(f"_l_{c}") for c in PRODUCT_COLUMNS], F.lit(True).alias("_same"))
+    cond = [incoming[c].eqNullSafe(same[f"_l_{c}"]) for c in PRODUCT_COLUMNS]
+    return (incoming.join(same, cond, "left")
+            .select("batch_line", "productid", F.col("_same").isNull().alias("changed"), "n_loaded_rows"))
+
+
 def late_sales_report(batch: DataFrame, allowance_days: int = 30,
                       block_lines: int = 1_000_000) -> DataFrame:
     """Incoming lines whose sale day lags more than ``allowance_days`` behind the latest
@@ -223,6 +238,12 @@ def batch_change_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
                               read_table(spark, source_dir, "sales_batch"))
 
 
+def product_change_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Re-sent product keys and whether they change."""
+    return product_change_audit(read_table(spark, source_dir, "products"),
+                                read_table(spark, source_dir, "products_batch"))
+
+
 def late_sales_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Incoming lines far older than the feed's latest day."""
     return late_sales_report(read_table(spark, source_dir, "sales_batch"))

@@ -53,6 +53,20 @@ SELECT b.batch_line, b.salesid,
 FROM batch_typed b JOIN per_key k ON b.salesid = k.salesid
 """
 
+PRODUCT_CHANGE_AUDIT_SQL = f"""
+WITH loaded AS (SELECT DISTINCT {PRODUCTS} FROM products),
+per_key AS (SELECT productid, count(*) AS n_loaded_rows FROM loaded GROUP BY productid)
+SELECT b.batch_line, b.productid,
+       NOT EXISTS (SELECT 1 FROM loaded l WHERE l.productid = b.productid
+              AND l.productname IS NOT DISTINCT FROM b.productname
+              AND l.category IS NOT DISTINCT FROM b.category
+              AND l.subcategory IS NOT DISTINCT FROM b.subcategory
+              AND l.costprice IS NOT DISTINCT FROM b.costprice
+              AND l.saleprice IS NOT DISTINCT FROM b.saleprice) AS changed,
+       CAST(k.n_loaded_rows AS BIGINT) AS n_loaded_rows
+FROM products_batch b JOIN per_key k ON b.productid = k.productid
+"""
+
 LATE_SALES_REPORT_SQL = f"""
 WITH {SALES_BATCH_TYPED_CTE},
 days AS (SELECT batch_line, salesid,

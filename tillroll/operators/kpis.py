@@ -216,6 +216,38 @@ def region_revenue_share(sales: DataFrame, stores: DataFrame, dedupe: bool = Tru
     return sbr.withColumn("_all", grand).withColumn("share", share).drop("_all")
 
 
+def store_top_by_region(sales: DataFrame, stores: DataFrame, k: int = 10,
+                        dedupe: bool = True) -> DataFrame:
+    """The ``k`` stores with the highest revenue in each region (null region is a
+    group), with their units; ties go to the smaller store key, then name."""
+    per_store = presum(distinct_if(sales, dedupe), ["storeid"])
+    st = distinct_if(stores, dedupe).select("storeid", "storename", "region")
+    ranked = per_store.join(st, "storeid").select(
+        "region", "storeid", "storename", F.col("_rev").cast("decimal(20,2)").alias("total_revenue"),
+        F.col("_qty").cast("bigint").alias("total_quantity"))
+    order = [F.desc_nulls_last("total_revenue"), F.asc("storeid"), F.asc_nulls_last("storename")]
+    return top_k_per_group(ranked, ["region"], order, k).select(
+        "region", "rank", "storeid", "storename", "total_revenue", "total_quantity")
+
+
+def gross_profit_by_category(sales: DataFrame, products: DataFrame, calendar: DataFrame,
+                             dedupe: bool = True) -> DataFrame:
+    """Revenue, cost of goods (units times unit cost) and gross profit per supplied
+    year, month and product category.
+
+    Units are summed per (date, product) before the joins; the unit cost is fixed per
+    product row, so cost = unit cost x summed units is exact. A line without units
+    adds no cost; a product without a cost adds none either."""
+    per_day_product = presum(distinct_if(sales, dedupe), ["dateid", "productid"])
+    cal = _calendar(calendar, dedupe).select("dateid", "year", "month")
+    prod = distinct_if(products, dedupe).select("productid", "category", "costprice")
+    cost = F.col("_qty") * F.col("costprice")
+    out = (per_day_product.join(cal, "dateid").join(prod, "productid")
+           .groupBy("year", "month", "category")
+           .agg(money_total("_rev", "total_revenue"), F.sum(cost).cast("decimal(22,2)").alias("total_cost")))
+    return out.withColumn("gross_profit", (F.col("total_revenue") - F.col("total_cost")).cast("decimal(22,2)"))
+
+
 # ---- jobs over a source folder -------------------------------------------------------
 
 def _t(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
@@ -302,6 +334,16 @@ def unsold_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return unsold_products(*_t(spark, source_dir, "products", "sales_extract"))
 
 
+def store_top_by_region_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten best-selling stores per region."""
+    return store_top_by_region(*_t(spark, source_dir, "sales_extract", "stores"))
+
+
+def gross_profit_by_category_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly gross profit per category."""
+    return gross_profit_by_category(*_t(spark, source_dir, "sales_extract", "products", "calendar"))
+
+
 def region_revenue_share_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue share per region."""
     return region_revenue_share(*_t(spark, source_dir, "sales_extract", "stores"))

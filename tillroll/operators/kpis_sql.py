@@ -158,6 +158,30 @@ SELECT DISTINCT productid FROM products
 WHERE productid NOT IN (SELECT productid FROM sales_extract WHERE productid IS NOT NULL)
 """
 
+STORE_TOP_BY_REGION_SQL = """
+WITH s AS (SELECT DISTINCT * FROM sales_extract), st AS (SELECT DISTINCT * FROM stores),
+per AS (SELECT storeid, sum(revenue) AS r, sum(qtysold) AS q FROM s GROUP BY storeid),
+j AS (SELECT st.region, st.storeid, st.storename, CAST(per.r AS DECIMAL(20,2)) AS total_revenue,
+             CAST(per.q AS BIGINT) AS total_quantity
+      FROM per JOIN st ON per.storeid = st.storeid),
+r AS (SELECT *, row_number() OVER (PARTITION BY region ORDER BY total_revenue DESC NULLS LAST, storeid,
+                                   storename NULLS LAST) AS rank FROM j)
+SELECT region, CAST(rank AS INTEGER) AS rank, storeid, storename, total_revenue, total_quantity
+FROM r WHERE rank <= 10
+"""
+
+GROSS_PROFIT_BY_CATEGORY_SQL = f"""
+WITH {CALENDAR_FLAGS_CTE}, s AS (SELECT DISTINCT * FROM sales_extract),
+p AS (SELECT DISTINCT * FROM products),
+g AS (SELECT cal.year, cal.month, p.category, CAST(sum(s.revenue) AS DECIMAL(20,2)) AS total_revenue,
+             CAST(sum(s.qtysold * p.costprice) AS DECIMAL(22,2)) AS total_cost
+      FROM s JOIN cal ON s.dateid = cal.dateid JOIN p ON s.productid = p.productid
+      GROUP BY cal.year, cal.month, p.category)
+SELECT year, month, category, total_revenue, total_cost,
+       CAST(total_revenue - total_cost AS DECIMAL(22,2)) AS gross_profit
+FROM g
+"""
+
 REGION_REVENUE_SHARE_SQL = f"""
 WITH sbr AS ({SALES_BY_REGION_SQL}), t AS (SELECT sum(total_revenue) AS allrev FROM sbr)
 SELECT region, total_revenue,
