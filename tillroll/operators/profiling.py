@@ -121,22 +121,29 @@ def city_consistency(stores: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def quality_scorecard(datasets: Mapping[str, DataFrame]) -> DataFrame:
     """One line per dataset: rows, exact repeats, rows whose first column is null or
-    shared, missing values and hidden missing values over all columns."""
+    shared, missing values and hidden missing values over all columns.
+
+    Each dataset is grouped once by all its columns (copies collapse map-side); every
+    figure then comes from those distinct rows and their counts, and Spark reuses the
+    one shuffle for the key check.
+    """
     parts = []
     for name, df in datasets.items():
         null_total = sum((F.when(_null_flag(df, c), 1).otherwise(0) for c in df.columns), F.lit(0))
         hidden_total = sum((F.when(_hidden_flag(df, c), 1).otherwise(0) for c in df.columns), F.lit(0))
-        counts = df.agg(F.count(F.lit(1)).alias("n_rows"),
-                        F.sum(null_total).cast("bigint").alias("n_null"),
-                        F.sum(hidden_total).cast("bigint").alias("n_hidden"))
+        per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
+        counts = per_row.agg(F.sum("_c").cast("bigint").alias("n_rows"),
+                             F.sum(F.col("_c") - 1).cast("bigint").alias("n_duplicates"),
+                             F.sum(F.col("_c") * null_total).cast("bigint").alias("n_null"),
+                             F.sum(F.col("_c") * hidden_total).cast("bigint").alias("n_hidden"))
         key = df.columns[0]
-        keys = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_c"))
-                .agg(F.coalesce(F.sum(F.when(F.col(key).isNull() | (F.col("_c") > 1), F.col("_c"))),
+        keys = (per_row.groupBy(key).agg(F.sum("_c").alias("_k"))
+                .agg(F.coalesce(F.sum(F.when(F.col(key).isNull() | (F.col("_k") > 1), F.col("_k"))),
                                 F.lit(0)).cast("bigint").alias("n_key_problems")))
-        row = _one_row(counts, duplicate_count(df), keys)
-        parts.append(row.select(F.lit(name).alias("dataset"), "n_rows", "n_duplicates",
-                                "n_key_problems", F.coalesce("n_null", F.lit(0)).alias("n_null"),
-                                F.coalesce("n_hidden", F.lit(0)).alias("n_hidden")))
+        row = _one_row(counts, keys)
+        parts.append(row.select(F.lit(name).alias("dataset"),
+                                *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in (
+                                    "n_rows", "n_duplicates", "n_key_problems", "n_null", "n_hidden")]))
     return _union(parts)
 
 
