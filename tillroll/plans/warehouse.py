@@ -73,7 +73,7 @@ class Warehouse:
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(spec.name)} ({spec.ddl()}) USING parquet")
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database)
+        return self.spark.catalog.tableExists(self.name(table))
 
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
