@@ -2,7 +2,7 @@ import bisect
 
 import pytest
 
-from tests.reference import run_sql
+from tests.sql_check import run_sql
 from tillroll.operators import approx
 
 

@@ -1,6 +1,6 @@
 import pytest
 
-from tests.reference import assert_same
+from tests.sql_check import assert_same
 from tillroll.operators import kpis, kpis_sql
 
 CASES = {
@@ -28,7 +28,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("dataset", ["sf001", "odd"])
-def test_kpi_matches_reference_sql(spark, request, name, dataset):
+def test_kpi_matches_expected_sql(spark, request, name, dataset):
     source = request.getfixturevalue(dataset)
     job, sql = CASES[name]
     assert_same(job(spark, source), source, sql)

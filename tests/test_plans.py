@@ -10,7 +10,7 @@ import pytest
 import tillroll.operators.kpis as kpis
 import tillroll.operators.quality as quality
 import tillroll.operators.incremental as incremental
-from tests.reference import normalized
+from tests.sql_check import normalized
 from tillroll.sources.tables import read_table
 
 PLAN_JOBS = [kpis.sales_by_region_job, kpis.monthly_sales_job, kpis.product_performance_job,

@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from tests.reference import assert_same, run_sql
+from tests.sql_check import assert_same, run_sql
 from tillroll.operators import distribution, distribution_sql, profiling, profiling_sql
 
 CASES = {
@@ -26,7 +26,7 @@ ORDERED = {"revenue_by_city", "revenue_by_month", "revenue_histogram", "top_prod
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("dataset", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, name, dataset):
+def test_matches_expected_sql(spark, request, name, dataset):
     source = request.getfixturevalue(dataset)
     job, sql = CASES[name]
     assert_same(job(spark, source), source, sql, ordered=name in ORDERED)

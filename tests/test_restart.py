@@ -3,7 +3,7 @@ import uuid
 
 import pytest
 
-from tests.reference import assert_same
+from tests.sql_check import assert_same
 from tillroll.operators.incremental import drop_loaded_keys, sales_batch_latest
 from tillroll.plans import etl, etl_sql
 from tillroll.schemas import SALES_COLUMNS

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the cleaning operators, over tables registered
+"""Expected-result SQL (DuckDB dialect) for the cleaning operators, over tables registered
 under their raw names. Tests run it and compare with the Spark jobs."""
 
 # Strict parse of the calendar's date text: yyyy-M-d, real days only.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the exploratory distribution tables."""
+"""Expected-result SQL (DuckDB dialect) for the exploratory distribution tables."""
 
 REVENUE_BY_CITY_SQL = """
 SELECT st.city, CAST(coalesce(sum(s.revenue), 0) AS DECIMAL(20,2)) AS revenue

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the incremental operators."""
+"""Expected-result SQL (DuckDB dialect) for the incremental operators."""
 
 from tillroll.operators.cleaning_sql import SALES_BATCH_TYPED_CTE
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each KPI returns, over tables registered
+"""Expected-result SQL (DuckDB dialect) stating what each KPI returns, over tables registered
 under their raw names. Tests run it and compare with the Spark jobs."""
 
 # The calendar with its date parsed strictly (yyyy-M-d, real days only), the ISO week

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the profiles of the five raw extracts."""
+"""Expected-result SQL (DuckDB dialect) for the profiles of the five raw extracts."""
 
 from tillroll.operators.cleaning_sql import STRIP_WS
 

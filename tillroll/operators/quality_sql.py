@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the quality checks."""
+"""Expected-result SQL (DuckDB dialect) for the quality checks."""
 
 from tillroll.operators.cleaning_sql import SALES_BATCH_TYPED_CTE
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the load pipelines and their sinks."""
+"""Expected-result SQL (DuckDB dialect) for the load pipelines and their sinks."""
 
 from tillroll.operators.cleaning_sql import SALES_BATCH_TYPED_CTE, STANDARDIZED_SQL
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the CSV and table sources and sinks."""
+"""Expected-result SQL (DuckDB dialect) for the CSV and table sources and sinks."""
 
 RAW_BUNDLE_LOAD_SQL = "\nUNION ALL\n".join(
     f"SELECT '{d}' AS dataset, 'loaded' AS status, CAST(count(*) AS BIGINT) AS n_rows, {n} AS n_cols FROM {t}"

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the final state after the delivery streams."""
+"""Expected-result SQL (DuckDB dialect) for the final state after the delivery streams."""
 
 from tillroll.operators.cleaning_sql import SALES_BATCH_TYPED_CTE
 
