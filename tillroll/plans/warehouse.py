@@ -109,7 +109,8 @@ class Warehouse:
 def register_kpi_views(spark: SparkSession, sales: DataFrame, products: DataFrame,
                        stores: DataFrame, calendar: DataFrame, dedupe: bool = True) -> DataFrame:
     """Register the eight KPI views as temporary views named ``v_<kpi>``, replacing
-    earlier ones, and return ``(view_name, column_count)`` read from the catalog."""
+    earlier ones. Returns ``(view_name, column_count)``; computing it selects from
+    every view, so a view that fails to run fails here."""
     views = {
         "v_sales_by_region": kpis.sales_by_region(sales, stores, dedupe),
         "v_monthly_sales": kpis.monthly_sales(sales, calendar, dedupe),
@@ -122,8 +123,13 @@ def register_kpi_views(spark: SparkSession, sales: DataFrame, products: DataFram
     }
     for name, df in views.items():
         df.createOrReplaceTempView(name)
-    rows = [(name, len(spark.table(name).columns)) for name in views]
-    return spark.createDataFrame(rows, "view_name string, column_count int")
+    parts = [spark.table(name).agg(F.count(F.lit(1)).alias("_rows"))
+             .select(F.lit(name).alias("view_name"), F.lit(len(spark.table(name).columns)).alias("column_count"))
+             for name in views]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def table_summary(warehouse: Warehouse, table: str) -> DataFrame:
