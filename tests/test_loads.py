@@ -115,3 +115,19 @@ def test_explicit_mode_wins(spark):
     assert etl.choose_mode(wh, "incremental") == "incremental"
     with pytest.raises(ValueError):
         etl.choose_mode(wh, "sideways")
+
+
+def test_conform_binds_by_name_and_rejects_misfits(spark):
+    from tillroll.plans.warehouse import conform
+    from tillroll.schemas import DIM_STORE, FACT_SALES
+    # Made-up rows: columns in reverse order, one omitted.
+    df = spark.createDataFrame([("North", "Oslo", 7)], "region string, city string, storeid long")
+    out = conform(df, DIM_STORE).collect()
+    assert out[0].asDict() == {"storeid": 7, "storename": None, "city": "Oslo", "region": "North"}
+    money = spark.createDataFrame([(1, "12.345")], "salesid long, revenue string")
+    assert conform(money, FACT_SALES).collect()[0].revenue == D("12.35")
+    bad = spark.createDataFrame([(1, "lots")], "salesid long, revenue string")
+    with pytest.raises(Exception, match="does not fit"):
+        conform(bad, FACT_SALES).collect()
+    with pytest.raises(ValueError):
+        conform(spark.createDataFrame([(1, 2)], "salesid long, extra int"), FACT_SALES)

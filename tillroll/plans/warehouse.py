@@ -29,12 +29,22 @@ FACT_RANGE_BY = ("dateid", "storeid", "salesid")
 
 def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Bind ``df`` to the spec by column name: declared order and types, money
-    rounded to cents, omitted columns null. An unknown column is an error."""
+    rounded to cents, omitted columns null. An unknown column is an error, and so is
+    a value that does not fit its type (the write fails on it; nothing is silently
+    nulled). The check runs inside the write, without an extra pass."""
     unknown = [c for c in df.columns if c not in spec.columns]
     if unknown:
         raise ValueError(f"{spec.name}: unknown columns {unknown}")
-    return df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None))
-                       .try_cast(f.dataType).alias(f.name) for f in spec.schema.fields])
+    cols = []
+    for f in spec.schema.fields:
+        if f.name not in df.columns:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+            continue
+        value = F.col(f.name).try_cast(f.dataType)
+        misfit = F.raise_error(F.lit(f"{spec.name}.{f.name}: a value does not fit {f.dataType.simpleString()}"))
+        cols.append(F.when(F.col(f.name).isNotNull() & value.isNull(), misfit)
+                    .otherwise(value).alias(f.name))
+    return df.select(*cols)
 
 
 def cluster_fact(df: DataFrame) -> DataFrame:
