@@ -31,8 +31,6 @@ def test_delivery_written_twice_adds_nothing(spark, sf001):
     extract = read_table(spark, sf001, "sales_extract")
     batch = read_table(spark, sf001, "sales_batch")
     root = _root(spark, "twice")
-    fact = etl.DeltaFact(spark, root)
-    fact.ensure_base(extract.distinct())
     # Simulates a crash after a delivery's rows were committed but before it was marked done.
     rows = drop_loaded_keys(sales_batch_latest(batch.filter("batch_id = 1")).filter("valid").drop("valid"),
                             extract)

@@ -57,21 +57,21 @@ def _latest_valid(batch: DataFrame) -> DataFrame:
 
 
 class StreamedFact:
-    """The fact as a starting snapshot plus delta folders written by a stream."""
+    """The fact as its starting rows (``base``, the existing fact, never copied) plus
+    delta folders that a stream writes under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, base: DataFrame | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._base = None if base is None else base.select(*SALES_COLUMNS)
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
-    def ensure_base(self, base: DataFrame) -> None:
-        if not committed_children(self.spark, self.path("base")):
-            base.select(*SALES_COLUMNS).write.parquet(self.path("base", f"run={uuid.uuid4().hex}"))
-
     def base(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("base")).select(*SALES_COLUMNS)
+        if self._base is None:
+            raise ValueError("this view of the fact was opened without its starting rows")
+        return self._base
 
     def write_delta(self, rows: DataFrame, epoch_id: int, name: str = "deltas") -> None:
         rows.write.parquet(self.path(name, f"epoch={epoch_id}", f"run={uuid.uuid4().hex}"))
@@ -129,9 +129,8 @@ def stream_sales_load(spark: SparkSession, deliveries: DataFrame, extract: DataF
     latest line per key and appends them as a delta. With ``available_now`` the
     stream processes what is there and stops; otherwise it keeps running.
     """
-    fact = StreamedFact(spark, root)
-    fact.ensure_base(extract.distinct())
-    base_keys = fact.base().select("salesid")
+    fact = StreamedFact(spark, root, extract.distinct())
+    base_keys = extract.select("salesid")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         winners = _latest_valid(batch)
@@ -167,13 +166,12 @@ def stream_region_totals(spark: SparkSession, deliveries: DataFrame, extract: Da
     same change from deltas of earlier epochs only, and reads take one run per epoch,
     so nothing is counted twice.
     """
-    fact = StreamedFact(spark, root)
-    fact.ensure_base(extract.distinct())
+    fact = StreamedFact(spark, root, extract.distinct())
     st = stores.distinct().select("storeid", "region")
     if not committed_children(spark, fact.path("base_totals")):
         _region_sums(fact.base(), st, 1).write.parquet(
             fact.path("base_totals", f"run={uuid.uuid4().hex}"))
-    base_keys = fact.base().select("salesid")
+    base_keys = extract.select("salesid")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         winners = drop_loaded_keys(_latest_valid(batch), base_keys).checkpoint(eager=True)
