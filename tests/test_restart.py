@@ -68,7 +68,7 @@ def test_stream_restart_resumes_without_repeats(spark, sf001, mode, sql):
     stream = deliveries.read_deliveries(spark, landing, file_glob="*.parquet")
     fact = deliveries.stream_sales_load(spark, stream, extract, root, cp, mode=mode)
     if mode == "append_new":
-        out = drop_loaded_keys(fact.latest_appended().select(*SALES_COLUMNS), fact.base())
+        out = drop_loaded_keys(fact.latest_appended().select(*SALES_COLUMNS), fact.base_keys())
     else:
         out = fact.read("upsert")
     assert_same(out, sf001, sql)

@@ -7,7 +7,7 @@ goes through ``foreachBatch``, which writes its rows to a new folder
 checkpoint records which files were consumed, so a restart resumes where it stopped;
 if a micro-batch is retried, its rows are written again and collapse on read, where
 each key's row with the largest ``batch_line`` wins. Reading the fact therefore
-merges the starting snapshot with the deltas (merge on read).
+merges the existing fact, which is never copied, with the deltas (merge on read).
 
 Rows whose date text is not a number are dropped before anything else and never
 replace a row.
@@ -57,21 +57,28 @@ def _latest_valid(batch: DataFrame) -> DataFrame:
 
 
 class StreamedFact:
-    """The fact as its starting rows (``base``, the existing fact, never copied) plus
-    delta folders that a stream writes under ``root``."""
+    """The fact as its starting rows (``base``, the existing fact, never copied; its
+    exact repeats count once when ``dedupe``) plus delta folders that a stream writes
+    under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, base: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, root: str, base: DataFrame | None = None,
+                 dedupe: bool = True):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._base = None if base is None else base.select(*SALES_COLUMNS)
+        self._source = None if base is None else base.select(*SALES_COLUMNS)
+        self._dedupe = dedupe
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
     def base(self) -> DataFrame:
-        if self._base is None:
+        if self._source is None:
             raise ValueError("this view of the fact was opened without its starting rows")
-        return self._base
+        return self._source.distinct() if self._dedupe else self._source
+
+    def base_keys(self) -> DataFrame:
+        """The starting rows' keys, read straight from the source (no de-duplication)."""
+        return self._source.select("salesid")
 
     def write_delta(self, rows: DataFrame, epoch_id: int, name: str = "deltas") -> None:
         rows.write.parquet(self.path(name, f"epoch={epoch_id}", f"run={uuid.uuid4().hex}"))
@@ -96,16 +103,16 @@ class StreamedFact:
         return latest_per_key(d, "salesid", columns=SALES_COLUMNS)
 
     def read(self, mode: str = "append_new") -> DataFrame:
-        """The fact. ``append_new``: the snapshot plus the latest appended row of each
-        key absent from it. ``upsert``: appended keys replace every snapshot row of
-        that key."""
+        """The fact. ``append_new``: the starting rows plus the latest appended row of
+        each key absent from them. ``upsert``: appended keys replace every starting row
+        of that key."""
         base = self.base()
         latest = self.latest_appended()
         if latest is None:
             return base
         latest = latest.select(*SALES_COLUMNS)
         if mode == "append_new":
-            return base.unionByName(drop_loaded_keys(latest, base))
+            return base.unionByName(drop_loaded_keys(latest, self.base_keys()))
         kept = base.join(latest.select("salesid"), "salesid", "left_anti")
         return kept.unionByName(latest)
 
@@ -129,8 +136,8 @@ def stream_sales_load(spark: SparkSession, deliveries: DataFrame, extract: DataF
     latest line per key and appends them as a delta. With ``available_now`` the
     stream processes what is there and stops; otherwise it keeps running.
     """
-    fact = StreamedFact(spark, root, extract.distinct())
-    base_keys = extract.select("salesid")
+    fact = StreamedFact(spark, root, extract)
+    base_keys = fact.base_keys()
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         winners = _latest_valid(batch)
@@ -166,12 +173,12 @@ def stream_region_totals(spark: SparkSession, deliveries: DataFrame, extract: Da
     same change from deltas of earlier epochs only, and reads take one run per epoch,
     so nothing is counted twice.
     """
-    fact = StreamedFact(spark, root, extract.distinct())
+    fact = StreamedFact(spark, root, extract)
     st = stores.distinct().select("storeid", "region")
     if not committed_children(spark, fact.path("base_totals")):
         _region_sums(fact.base(), st, 1).write.parquet(
             fact.path("base_totals", f"run={uuid.uuid4().hex}"))
-    base_keys = extract.select("salesid")
+    base_keys = fact.base_keys()
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         winners = drop_loaded_keys(_latest_valid(batch), base_keys).checkpoint(eager=True)
@@ -233,7 +240,7 @@ def sales_batch_stream_load_job(spark: SparkSession, source_dir: str) -> DataFra
     fact = stream_sales_load(spark, _deliveries(spark, source_dir),
                              read_table(spark, source_dir, "sales_extract"), root, cp)
     appended = fact.latest_appended().select(*SALES_COLUMNS)
-    return drop_loaded_keys(appended, fact.base())
+    return drop_loaded_keys(appended, fact.base_keys())
 
 
 def sales_batch_stream_upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:
