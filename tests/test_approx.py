@@ -83,3 +83,16 @@ def test_median_revenue_by_region(spark, request, dataset):
     for region, vals in by_region.items():
         vals.sort()
         assert _within(vals, got[region], 0.5, 0.01)
+
+
+def test_median_with_a_hot_store(spark):
+    # Made-up lines: one store holds a third of them, spread over many partitions.
+    hot = spark.range(0, 40000).selectExpr("id AS salesid", "1 AS storeid", "CAST(id % 997 AS DECIMAL(10,2)) AS revenue")
+    cold = spark.range(40000, 120000).selectExpr("id AS salesid", "2 + id % 50 AS storeid",
+                                                 "CAST(id % 313 AS DECIMAL(10,2)) AS revenue")
+    sales = hot.unionByName(cold).repartition(16)
+    stores = spark.range(1, 52).selectExpr("id AS storeid", "IF(id = 1, 'Online', 'North') AS region")
+    got = {r.region: r.median_revenue for r in approx.approx_revenue_median_by_region(sales, stores).collect()}
+    for region, cond in (("Online", "storeid = 1"), ("North", "storeid > 1")):
+        vals = sorted(r.revenue for r in sales.filter(cond).select("revenue").collect())
+        assert _within(vals, got[region], 0.5, 0.01)

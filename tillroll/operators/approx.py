@@ -1,9 +1,10 @@
 """Approximate summaries for very large extracts: quartiles, distinct counts, medians
 and heavy-hitter products, each in one pass with bounded memory per task.
 
-Quantiles use Spark's mergeable quantile sketch (``percentile_approx``), distinct
-counts HyperLogLog++ (``approx_count_distinct``), and heavy hitters a Misra-Gries
-summary per partition whose counters are merged by a grouped sum.
+Quantiles use Spark's quantile sketches (``percentile_approx``, and KLL sketches
+where per-key sketches are merged across a join), distinct counts HyperLogLog++
+(``approx_count_distinct``), and heavy hitters a Misra-Gries summary per partition
+whose counters are merged by a grouped sum.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from tillroll.sources.tables import read_table
 
 # Rank error of percentile_approx is at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
+# Size of the KLL quantile sketches; k = 1000 keeps the normalized rank error near 0.4%.
+KLL_K = 1000
 
 
 def approx_quantity_quartiles(sales: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -36,15 +39,25 @@ def approx_distinct_products_by_store(sales: DataFrame, rsd: float = 0.01) -> Da
             .agg(F.approx_count_distinct("productid", rsd).cast("bigint").alias("n_products")))
 
 
-def approx_revenue_median_by_region(sales: DataFrame, stores: DataFrame,
-                                    accuracy: int = QUANTILE_ACCURACY, dedupe: bool = True) -> DataFrame:
-    """Median sales-line revenue per store region, a value from the data within
-    m/accuracy ranks of the middle."""
+def approx_revenue_median_by_region(sales: DataFrame, stores: DataFrame, k: int = KLL_K,
+                                    dedupe: bool = True) -> DataFrame:
+    """Median sales-line revenue per store region: a revenue value from the data whose
+    rank is within about 0.4% (k = 1000) of the middle.
+
+    Revenue is sketched per store first (a KLL quantile sketch over whole cents), so
+    the busiest store is combined map-side and the join to the stores sees one sketch
+    per store; the sketches of a region are then merged and queried for the median.
+    A store key with several store rows contributes its sketch to each row's region.
+    """
+    cents = (F.col("revenue") * 100).cast("bigint")
+    per_store = (distinct_if(sales, dedupe).groupBy("storeid")
+                 .agg(F.kll_sketch_agg_bigint(cents, k).alias("_sk"), F.count("revenue").alias("_n")))
     st = distinct_if(stores, dedupe).select("storeid", "region")
-    return (distinct_if(sales, dedupe).select("storeid", "revenue").join(st, "storeid")
-            .groupBy("region")
-            .agg(F.percentile_approx("revenue", 0.5, accuracy).cast("decimal(10,2)").alias("median_revenue"))
-            .filter(F.col("median_revenue").isNotNull()))
+    per_region = (per_store.join(st, "storeid").groupBy("region")
+                  .agg(F.kll_merge_agg_bigint("_sk").alias("_sk"), F.sum("_n").alias("_n")))
+    median_cents = F.kll_sketch_get_quantile_bigint("_sk", F.lit(0.5))
+    to_money = (median_cents.cast("decimal(18,0)") * F.lit(0.01).cast("decimal(3,2)")).cast("decimal(10,2)")
+    return per_region.filter(F.col("_n") > 0).select("region", to_money.alias("median_revenue"))
 
 
 def _misra_gries(column: str, k: int):
