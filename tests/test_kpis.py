@@ -22,6 +22,7 @@ CASES = {
     "unsold_products": (kpis.unsold_products_job, kpis_sql.UNSOLD_PRODUCTS_SQL),
     "store_top_by_region": (kpis.store_top_by_region_job, kpis_sql.STORE_TOP_BY_REGION_SQL),
     "gross_profit_by_category": (kpis.gross_profit_by_category_job, kpis_sql.GROSS_PROFIT_BY_CATEGORY_SQL),
+    "category_share_by_region": (kpis.category_share_by_region_job, kpis_sql.CATEGORY_SHARE_BY_REGION_SQL),
     "region_revenue_share": (kpis.region_revenue_share_job, kpis_sql.REGION_REVENUE_SHARE_SQL),
 }
 

@@ -248,6 +248,26 @@ def gross_profit_by_category(sales: DataFrame, products: DataFrame, calendar: Da
     return out.withColumn("gross_profit", (F.col("total_revenue") - F.col("total_cost")).cast("decimal(22,2)"))
 
 
+def category_share_by_region(sales: DataFrame, stores: DataFrame, products: DataFrame,
+                             dedupe: bool = True) -> DataFrame:
+    """Each product category's revenue within a store region and its share of the
+    region's revenue (regions and categories as stored, null their own groups).
+
+    Sales are summed per (store, product) before the joins; the share divides by the
+    region's total over its categories, a window over the per-(region, category) rows
+    of one region only. The share is null when the category's revenue is null or the
+    region's total is 0 or null."""
+    per_pair = presum(distinct_if(sales, dedupe), ["storeid", "productid"])
+    st = distinct_if(stores, dedupe).select("storeid", "region")
+    prod = distinct_if(products, dedupe).select("productid", "category")
+    mix = (per_pair.join(st, "storeid").join(prod, "productid").groupBy("region", "category")
+           .agg(money_total("_rev", "revenue")))
+    region_total = F.sum("revenue").over(Window.partitionBy("region"))
+    share = F.when(F.col("revenue").isNotNull() & (F.col("_all") != 0),
+                   F.col("revenue").cast("double") / F.col("_all").cast("double"))
+    return mix.withColumn("_all", region_total).withColumn("share", share).drop("_all")
+
+
 # ---- jobs over a source folder -------------------------------------------------------
 
 def _t(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
@@ -344,6 +364,11 @@ def gross_profit_by_category_job(spark: SparkSession, source_dir: str) -> DataFr
     return gross_profit_by_category(*_t(spark, source_dir, "sales_extract", "products", "calendar"))
 
 
+def category_share_by_region_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category revenue shares within each region."""
+    return category_share_by_region(*_t(spark, source_dir, "sales_extract", "stores", "products"))
+
+
 def region_revenue_share_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue share per region."""
     return region_revenue_share(*_t(spark, source_dir, "sales_extract", "stores"))

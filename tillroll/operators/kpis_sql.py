@@ -182,6 +182,19 @@ SELECT year, month, category, total_revenue, total_cost,
 FROM g
 """
 
+CATEGORY_SHARE_BY_REGION_SQL = """
+WITH s AS (SELECT DISTINCT * FROM sales_extract), st AS (SELECT DISTINCT * FROM stores),
+p AS (SELECT DISTINCT * FROM products),
+mix AS (SELECT st.region, p.category, CAST(sum(s.revenue) AS DECIMAL(20,2)) AS revenue
+        FROM s JOIN st ON s.storeid = st.storeid JOIN p ON s.productid = p.productid
+        GROUP BY st.region, p.category),
+w AS (SELECT *, sum(revenue) OVER (PARTITION BY region) AS allrev FROM mix)
+SELECT region, category, revenue,
+       CASE WHEN revenue IS NOT NULL AND allrev <> 0
+            THEN CAST(revenue AS DOUBLE) / CAST(allrev AS DOUBLE) END AS share
+FROM w
+"""
+
 REGION_REVENUE_SHARE_SQL = f"""
 WITH sbr AS ({SALES_BY_REGION_SQL}), t AS (SELECT sum(total_revenue) AS allrev FROM sbr)
 SELECT region, total_revenue,
