@@ -2,7 +2,7 @@
 revenue histogram, a kernel density curve, a quantity box plot with its outlier lines,
 and the best-selling products.
 
-These follow the conventions of a pandas notebook rather than SQL: null groups are
+These follow data-frame exploration conventions rather than SQL ones: null groups are
 dropped and a sum over nothing is 0. Statistics that need a whole-column figure first
 (min, max, quartiles) compute it with one aggregation whose scalar result seeds the
 second, distributed pass; no column is ever gathered on the driver.
