@@ -67,3 +67,20 @@ def test_latest_row_does_not_depend_on_partitioning(spark, sf001):
     a = incremental.latest_per_key(batch.repartition(1), "salesid").collect()
     b = incremental.latest_per_key(batch.repartition(31, "batch_line"), "salesid").collect()
     assert normalized(a) == normalized(b)
+
+
+def test_top_k_per_group_matches_a_full_sort(spark):
+    # Made-up rows: one group holds most rows, with ties on the score.
+    from pyspark.sql import functions as F
+    from tillroll.operators.common import top_k_per_group
+    df = spark.range(0, 20000).selectExpr("IF(id % 10 = 0, id % 7, 99) AS g", "id % 37 AS score", "id")
+    order = [F.desc("score"), F.asc("id")]
+    got = sorted(tuple(r) for r in top_k_per_group(df, ["g"], order, 5, spread=16)
+                 .select("g", "rank", "id").collect())
+    rows = sorted(df.collect(), key=lambda r: (r.g, -r.score, r.id))
+    want, seen = [], {}
+    for r in rows:
+        seen[r.g] = seen.get(r.g, 0) + 1
+        if seen[r.g] <= 5:
+            want.append((r.g, seen[r.g], r.id))
+    assert got == sorted(want)
