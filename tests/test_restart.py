@@ -88,6 +88,9 @@ def test_region_totals_stream_restart(spark, sf001):
         os.symlink(os.path.join(staging, part), os.path.join(landing, part))
     deliveries.stream_region_totals(spark, deliveries.read_deliveries(spark, landing, file_glob="*.parquet"),
                                     extract, stores, root, cp)
+    first_four = deliveries_sql.REGION_TOTALS_STREAM_SQL.replace(
+        "FROM sales_batch", "FROM (SELECT * FROM sales_batch WHERE batch_id <= 4) sales_batch")
+    assert_same(deliveries.read_region_totals(spark, root), sf001, first_four)
     for part in files[4:]:
         os.symlink(os.path.join(staging, part), os.path.join(landing, part))
     deliveries.stream_region_totals(spark, deliveries.read_deliveries(spark, landing, file_glob="*.parquet"),
