@@ -96,3 +96,11 @@ def test_region_totals_stream_restart(spark, sf001):
     deliveries.stream_region_totals(spark, deliveries.read_deliveries(spark, landing, file_glob="*.parquet"),
                                     extract, stores, root, cp)
     assert_same(deliveries.read_region_totals(spark, root), sf001, deliveries_sql.REGION_TOTALS_STREAM_SQL)
+
+
+def test_restart_on_odd_tables(spark, odd):
+    extract = read_table(spark, odd, "sales_extract")
+    batch = read_table(spark, odd, "sales_batch")
+    root = _root(spark, "restart-odd")
+    etl.incremental_restart(spark, extract, batch, root, max_deliveries=2)
+    assert_same(etl.incremental_restart(spark, extract, batch, root), odd, etl_sql.INCREMENTAL_RESTART_SQL)
