@@ -117,8 +117,13 @@ class StreamedFact:
         return kept.unionByName(latest)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True,
+         name: str | None = None) -> StreamingQuery:
+    """Start the stream. With ``available_now`` it processes what is there and stops;
+    otherwise it keeps running under ``name`` (see ``spark.streams.active``)."""
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    if name:
+        writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()
     if available_now:
@@ -145,7 +150,7 @@ def stream_sales_load(spark: SparkSession, deliveries: DataFrame, extract: DataF
             winners = drop_loaded_keys(winners, base_keys)
         fact.write_delta(winners, epoch_id)
 
-    _run(deliveries, handle, checkpoint, available_now)
+    _run(deliveries, handle, checkpoint, available_now, name=f"sales_stream_{mode}")
     return fact
 
 
@@ -198,7 +203,7 @@ def stream_region_totals(spark: SparkSession, deliveries: DataFrame, extract: Da
         fact.write_delta(winners, epoch_id)
         fact.write_delta(change, epoch_id, name="totals_delta")
 
-    _run(deliveries, handle, checkpoint, available_now)
+    _run(deliveries, handle, checkpoint, available_now, name="region_totals")
     return root
 
 
