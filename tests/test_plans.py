@@ -16,6 +16,8 @@ from tillroll.sources.tables import read_table
 PLAN_JOBS = [kpis.sales_by_region_job, kpis.monthly_sales_job, kpis.product_performance_job,
              kpis.monthly_sales_by_category_job, kpis.store_performance_job,
              kpis.top_products_per_category_job, kpis.category_weekend_mix_job,
+             kpis.store_top_by_region_job, kpis.gross_profit_by_category_job,
+             kpis.category_share_by_region_job, incremental.product_change_audit_job,
              quality.foreign_key_check_job, quality.duplicate_sales_keys_job,
              incremental.upsert_job, incremental.new_rows_job, incremental.delivery_summary_job]
 
