@@ -58,3 +58,22 @@ def segment_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     if len(full):
         out[full] = np.add.reduceat(values, offsets[:-1][full], axis=0)
     return out
+
+
+def whole_runs(batches: Iterator[pa.RecordBatch], key: str, most_rows: int) -> Iterator[pa.Table]:
+    """Tables of whole runs of equal ``key``, from a partition sorted by it. A run of more than
+    ``most_rows`` is cut, which bounds the memory that one very common key takes."""
+    held: pa.Table | None = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = pa.concat_tables([held, table]) if held is not None else table
+        keys = table[key].to_numpy()
+        last = int(np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))[-1]) if len(keys) else 0
+        if last:
+            yield table.slice(0, last)
+        held = table.slice(last)
+        if len(held) > most_rows:
+            yield held
+            held = None
+    if held is not None and len(held):
+        yield held
