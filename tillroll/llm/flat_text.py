@@ -60,9 +60,10 @@ def segment_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
-def whole_runs(batches: Iterator[pa.RecordBatch], key: str, most_rows: int) -> Iterator[pa.Table]:
+def whole_runs(batches: Iterator[pa.RecordBatch], key: str, most_rows: int, keep_first: bool = False) -> Iterator[pa.Table]:
     """Tables of whole runs of equal ``key``, from a partition sorted by it. A run of more than
-    ``most_rows`` is cut, which bounds the memory that one very common key takes."""
+    ``most_rows`` is cut, which bounds the memory that one very common key takes; with
+    ``keep_first``, the run's first row is put before each further part."""
     held: pa.Table | None = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
@@ -74,6 +75,6 @@ def whole_runs(batches: Iterator[pa.RecordBatch], key: str, most_rows: int) -> I
         held = table.slice(last)
         if len(held) > most_rows:
             yield held
-            held = None
+            held = held.slice(0, 1) if keep_first else None
     if held is not None and len(held):
         yield held
