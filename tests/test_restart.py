@@ -21,7 +21,7 @@ def test_restart_after_any_delivery_gives_one_run(spark, sf001, stop_after):
     extract = read_table(spark, sf001, "sales_extract")
     batch = read_table(spark, sf001, "sales_batch")
     root = _root(spark, "restart")
-    etl.incremental_restart(spark, extract, batch, root, max_deliveries=stop_after)
+    etl.incremental_restart(spark, extract, batch.filter(f"batch_id <= {stop_after}"), root)
     etl.incremental_restart(spark, extract, batch, root)
     again = etl.incremental_restart(spark, extract, batch, root)
     assert_same(again, sf001, etl_sql.INCREMENTAL_RESTART_SQL)
@@ -102,5 +102,5 @@ def test_restart_on_odd_tables(spark, odd):
     extract = read_table(spark, odd, "sales_extract")
     batch = read_table(spark, odd, "sales_batch")
     root = _root(spark, "restart-odd")
-    etl.incremental_restart(spark, extract, batch, root, max_deliveries=2)
+    etl.incremental_restart(spark, extract, batch.filter("batch_id <= 2"), root)
     assert_same(etl.incremental_restart(spark, extract, batch, root), odd, etl_sql.INCREMENTAL_RESTART_SQL)

@@ -1,20 +0,0 @@
-"""Column expressions shared by the jobs. All are built-in Spark expressions, so they
-run inside whole-stage code generation and never call back into Python."""
-
-from tillroll.functions.dates import (
-    dateid_text_to_long,
-    dateid_to_day,
-    format_regex,
-    is_weekend,
-    iso_week,
-    parse_date_text,
-    with_dateid_as_long,
-)
-from tillroll.functions.money import list_margin, rounded_margin
-from tillroll.functions.text import MISSING_TOKENS, null_tokens, strip_ws
-
-__all__ = [
-    "MISSING_TOKENS", "dateid_text_to_long", "dateid_to_day", "format_regex", "is_weekend",
-    "iso_week", "list_margin", "null_tokens", "parse_date_text", "rounded_margin", "strip_ws",
-    "with_dateid_as_long",
-]

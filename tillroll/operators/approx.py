@@ -9,7 +9,7 @@ whose counters are merged by a grouped sum.
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,21 +65,19 @@ def _misra_gries(column: str, k: int):
     undercount of its value's true count by at most rows/(k+1). Also returns the
     partition's row count (as the row with ``is_total``)."""
     def run(batches):
-        counters: dict = {}
+        counters: dict[int, int] = {}
         rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            for value, count in pdf[column].dropna().value_counts().items():
-                counters[value] = counters.get(value, 0) + int(count)
+        for batch in batches:
+            rows += batch.num_rows
+            for found in batch.column(column).drop_null().value_counts():
+                value = found["values"].as_py()
+                counters[value] = counters.get(value, 0) + found["counts"].as_py()
             if len(counters) > k:
                 cut = sorted(counters.values(), reverse=True)[k]
                 counters = {v: c - cut for v, c in counters.items() if c > cut}
-        out = pd.DataFrame({column: pd.array(list(counters), dtype="Int64"),
-                            "est": pd.array(list(counters.values()), dtype="Int64"),
-                            "is_total": False})
-        total = pd.DataFrame({column: pd.array([None], dtype="Int64"),
-                              "est": pd.array([rows], dtype="Int64"), "is_total": True})
-        yield pd.concat([out, total], ignore_index=True)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([*counters, None], pa.int64()), pa.array([*counters.values(), rows], pa.int64()),
+             pa.array([False] * len(counters) + [True])], [column, "est", "is_total"])
     return run
 
 
@@ -95,7 +93,7 @@ def approx_top_products(sales: DataFrame, support: float = 0.01, error: float =
     """
     k = int(-(-1 // error))
     schema = "productid bigint, est bigint, is_total boolean"
-    summary = (sales.select("productid").mapInPandas(_misra_gries("productid", k), schema)
+    summary = (sales.select("productid").mapInArrow(_misra_gries("productid", k), schema)
                .groupBy("is_total", "productid").agg(F.sum("est").alias("est")))
     shared_dir(sales.sparkSession)
     summary = summary.checkpoint(eager=True)

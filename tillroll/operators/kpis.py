@@ -84,11 +84,11 @@ def product_performance(sales: DataFrame, products: DataFrame, dedupe: bool = Tr
 def monthly_sales_by_category(sales: DataFrame, calendar: DataFrame, products: DataFrame,
                               dedupe: bool = True) -> DataFrame:
     """Three-table star join: totals per year, month, category and subcategory."""
-    per_day_product = presum(distinct_if(sales, dedupe), ["dateid", "productid"])
+    lines = distinct_if(sales, dedupe)
     cal = _calendar(calendar, dedupe).select("dateid", "year", "month")
     prod = distinct_if(products, dedupe).select("productid", "category", "subcategory")
-    return (per_day_product.join(cal, "dateid").join(prod, "productid")
-            .groupBy("year", "month", "category", "subcategory").agg(*totals())
+    return (lines.join(cal, "dateid").join(prod, "productid")
+            .groupBy("year", "month", "category", "subcategory").agg(*totals("revenue", "qtysold"))
             .orderBy(F.asc_nulls_last("year"), F.asc_nulls_last("month")))
 
 
@@ -111,11 +111,11 @@ def profit_margin_by_product(products: DataFrame, dedupe: bool = True) -> DataFr
 def sales_by_region_month(sales: DataFrame, stores: DataFrame, calendar: DataFrame,
                           dedupe: bool = True) -> DataFrame:
     """Revenue and units per store region, supplied year and month."""
-    per_store_day = presum(distinct_if(sales, dedupe), ["storeid", "dateid"])
+    lines = distinct_if(sales, dedupe)
     st = distinct_if(stores, dedupe).select("storeid", "region")
     cal = _calendar(calendar, dedupe).select("dateid", "year", "month")
-    return (per_store_day.join(st, "storeid").join(cal, "dateid")
-            .groupBy("region", "year", "month").agg(*totals()))
+    return (lines.join(st, "storeid").join(cal, "dateid")
+            .groupBy("region", "year", "month").agg(*totals("revenue", "qtysold")))
 
 
 def store_performance(sales: DataFrame, stores: DataFrame, lookup: DataFrame,
@@ -141,14 +141,14 @@ def daily_revenue(sales: DataFrame, dedupe: bool = True) -> DataFrame:
 def category_weekend_mix(sales: DataFrame, products: DataFrame, calendar: DataFrame,
                          dedupe: bool = True) -> DataFrame:
     """Share of each category's revenue taken on Saturdays and Sundays."""
-    per_day_product = presum(distinct_if(sales, dedupe), ["dateid", "productid"])
+    lines = distinct_if(sales, dedupe)
     cal = _calendar(calendar, dedupe).select("dateid", "isweekend")
     prod = distinct_if(products, dedupe).select("productid", "category")
     zero = F.lit(0).cast("decimal(20,2)")
-    mix = (per_day_product.join(cal, "dateid").join(prod, "productid").groupBy("category")
-           .agg(F.coalesce(money_total(F.when(F.col("isweekend"), F.col("_rev")), "w"), zero)
+    mix = (lines.join(cal, "dateid").join(prod, "productid").groupBy("category")
+           .agg(F.coalesce(money_total(F.when(F.col("isweekend"), F.col("revenue")), "w"), zero)
                 .alias("weekend_revenue"),
-                F.coalesce(money_total("_rev", "t"), zero).alias("total_revenue")))
+                F.coalesce(money_total("revenue", "t"), zero).alias("total_revenue")))
     share = F.when(F.col("total_revenue") != 0,
                    F.col("weekend_revenue").cast("double") / F.col("total_revenue").cast("double"))
     return mix.withColumn("weekend_share", share)
@@ -235,16 +235,14 @@ def gross_profit_by_category(sales: DataFrame, products: DataFrame, calendar: Da
     """Revenue, cost of goods (units times unit cost) and gross profit per supplied
     year, month and product category.
 
-    Units are summed per (date, product) before the joins; the unit cost is fixed per
-    product row, so cost = unit cost x summed units is exact. A line without units
-    adds no cost; a product without a cost adds none either."""
-    per_day_product = presum(distinct_if(sales, dedupe), ["dateid", "productid"])
+    A line without units adds no cost; a product without a cost adds none either."""
+    lines = distinct_if(sales, dedupe)
     cal = _calendar(calendar, dedupe).select("dateid", "year", "month")
     prod = distinct_if(products, dedupe).select("productid", "category", "costprice")
-    cost = F.col("_qty") * F.col("costprice")
-    out = (per_day_product.join(cal, "dateid").join(prod, "productid")
+    cost = F.col("qtysold") * F.col("costprice")
+    out = (lines.join(cal, "dateid").join(prod, "productid")
            .groupBy("year", "month", "category")
-           .agg(money_total("_rev", "total_revenue"), F.sum(cost).cast("decimal(22,2)").alias("total_cost")))
+           .agg(money_total("revenue", "total_revenue"), F.sum(cost).cast("decimal(22,2)").alias("total_cost")))
     return out.withColumn("gross_profit", (F.col("total_revenue") - F.col("total_cost")).cast("decimal(22,2)"))
 
 
@@ -253,15 +251,15 @@ def category_share_by_region(sales: DataFrame, stores: DataFrame, products: Data
     """Each product category's revenue within a store region and its share of the
     region's revenue (regions and categories as stored, null their own groups).
 
-    Sales are summed per (store, product) before the joins; the share divides by the
+    The share divides by the
     region's total over its categories, a window over the per-(region, category) rows
     of one region only. The share is null when the category's revenue is null or the
     region's total is 0 or null."""
-    per_pair = presum(distinct_if(sales, dedupe), ["storeid", "productid"])
+    lines = distinct_if(sales, dedupe)
     st = distinct_if(stores, dedupe).select("storeid", "region")
     prod = distinct_if(products, dedupe).select("productid", "category")
-    mix = (per_pair.join(st, "storeid").join(prod, "productid").groupBy("region", "category")
-           .agg(money_total("_rev", "revenue")))
+    mix = (lines.join(st, "storeid").join(prod, "productid").groupBy("region", "category")
+           .agg(money_total("revenue", "revenue")))
     region_total = F.sum("revenue").over(Window.partitionBy("region"))
     share = F.when(F.col("revenue").isNotNull() & (F.col("_all") != 0),
                    F.col("revenue").cast("double") / F.col("_all").cast("double"))

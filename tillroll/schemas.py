@@ -74,13 +74,9 @@ FACT_SALES = TableSpec(
 )
 
 STAR_SCHEMA = {s.name: s for s in (DIM_PRODUCT, DIM_STORE, DIM_DATE, FACT_SALES)}
-DIMENSIONS = ("dimproduct", "dimstore", "dimdate")
 
-# Raw extracts as received, and the warehouse table each one feeds.
+# Raw extracts as received.
 RAW_DATASETS = ("products", "stores", "cities_lookup", "calendar", "sales_extract")
-RAW_TO_TABLE = {"products": "dimproduct", "stores": "dimstore", "calendar": "dimdate",
-                "sales_extract": "factsales"}
 
 SALES_COLUMNS = FACT_SALES.columns
 PRODUCT_COLUMNS = DIM_PRODUCT.columns
-STORE_COLUMNS = DIM_STORE.columns

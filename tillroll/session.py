@@ -28,8 +28,11 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", app_name: str = "tillroll",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings above. The web UI stays off."""
+                  shuffle_partitions: int = 200, extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings above. The web UI stays off.
+
+    Give a large cluster about one shuffle partition per 200 MB of the largest shuffle;
+    adaptive execution merges small ones."""
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")

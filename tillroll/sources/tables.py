@@ -15,6 +15,3 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One raw table. Filters and projections applied later reach the Parquet scan."""
     return spark.read.parquet(table_path(source_dir, name))
 
-
-def read_tables(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, source_dir, n) for n in names]
