@@ -33,7 +33,8 @@ from tillroll.llm.suffix_array import FACTOR, gram_hashes, permuted_common_prefi
 from tillroll.session import shared_dir
 from tillroll.sources.tables import read_table
 
-GRAM = 32
+GRAM = 20
+"""Shorter runs make fewer units, but more different ones with the same run."""
 SHARD_BYTES = 1 << 20
 """Text in one suffix array; a single group of units may exceed it."""
 MOST_UNITS = 200_000
@@ -51,7 +52,9 @@ def units(data: np.ndarray, offsets: np.ndarray, span: int) -> tuple[np.ndarray,
     if len(data) < span:
         return none
     hashes = gram_hashes(data)
-    grams = hashes[GRAM]
+    half = hashes[1 << GRAM.bit_length() - 1]
+    grams = half[:len(data) - GRAM + 1] * FACTOR ^ half[len(half) - (len(data) - GRAM + 1):]
+    grams ^= grams >> np.uint64(32)
     place_mask = np.uint64((1 << len(grams).bit_length()) - 1)
     smallest = grams & ~place_mask | np.arange(len(grams), dtype=np.uint64)
     width, size = span - GRAM + 1, 1
