@@ -7,9 +7,11 @@ threshold. No link between different texts is lost:
 2. Documents meet by their smallest shingle hash. Copies become one set, and each set
    joins the first earlier one there that it is similar to. Thousands of near copies
    shrink to a few groups this way.
-3. Similar sets share one of their rarest shingles. Sets of different groups that share
-   one meet in signature trees, which return the pairs that may be similar.
-4. These pairs are compared exactly, and connected components join all links.
+3. Similar sets share one of their rarest shingles. Where sets of different groups share
+   some, each is compared with one leader, which joins groups of one family.
+4. Sets of groups that are still apart and share a rare shingle meet in signature trees,
+   which return the pairs that may be similar. These are compared exactly, and connected
+   components join all links.
 
 Edge cases: documents without words (null, empty or blank) have no shingles and link with
 nothing; fewer words than a shingle has form one shingle; copies are linked; repeated rows
@@ -159,15 +161,16 @@ def group_near_copies(rows: DataFrame, words: int, percent: int, counts: np.ndar
             .mapInArrow(group, "doc_id long, n long, same long, leader long, bits binary, rare array<long>"))
 
 
-def tree_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """Step 3: pairs ``a``, ``b`` of sets of different leaders that may be similar."""
-    own = sets.where("bits IS NOT NULL")
-    shared = own.select("same", "leader", F.explode("rare").alias("shingle"))
+def between_groups(rows: DataFrame) -> DataFrame:
+    """Rows of ``shingle``, ``same`` and ``leader`` whose shingle sets of several leaders have, with
+    the smallest of these leaders as ``low``."""
     group = Window.partitionBy("shingle")
-    shared = (shared.select("*", F.min("leader").over(group).alias("low"), F.max("leader").over(group).alias("high"))
-              .where("low != high").select("shingle", "same", "leader"))
-    marks = own.select("same", "n", "bits").dropDuplicates(["same"])
+    return (rows.withColumn("low", F.min("leader").over(group)).withColumn("high", F.max("leader").over(group))
+            .where("low != high").drop("high"))
 
+
+def tree_pairs(shared: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of sets of different leaders that share a rare shingle and may be similar."""
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_runs(batches, "shingle", 1 << 30):
             shingle, same, leader, n = (table[c].to_numpy() for c in ("shingle", "same", "leader", "n"))
@@ -180,8 +183,8 @@ def tree_pairs(sets: DataFrame, percent: int) -> DataFrame:
             .select("shingle", "same", "leader", "n", "bits").mapInArrow(pairs, "a long, b long").where("a != b").distinct())
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """Step 4: the pairs whose sets are similar, compared exactly."""
+def set_elements(wanted: DataFrame, sets: DataFrame, documents: DataFrame, words: int) -> DataFrame:
+    """The shingle hashes of the ``wanted`` sets."""
     def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             # Another document may have the same id; its set has another hash.
@@ -190,11 +193,14 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, documents: DataFrame, words
             yield pa.RecordBatch.from_arrays([pa.array([s for s, _ in found], pa.int64()),
                                               pa.array([x for _, x in found], pa.list_(pa.int64()))], ["same", "elements"])
 
-    ends = pairs.select(F.col("a").alias("same")).union(pairs.select("b")).distinct()
-    chosen = (sets.join(ends, "same", "left_semi").groupBy("same").agg(F.min("doc_id").alias("doc_id")))
-    texts = (documents.select("doc_id", "text").join(chosen, "doc_id").select("same", "text")
-             .mapInArrow(elements, "same long, elements array<long>").dropDuplicates(["same"]))
-    left, right = (texts.select(F.col("same").alias(x), F.col("elements").alias(f"of_{x}")) for x in "ab")
+    chosen = sets.join(wanted, "same", "left_semi").groupBy("same").agg(F.min("doc_id").alias("_id"))
+    return (documents.select("doc_id", "text").join(chosen, F.col("doc_id").eqNullSafe(F.col("_id"))).select("same", "text")
+            .mapInArrow(elements, "same long, elements array<long>").dropDuplicates(["same"]))
+
+
+def similar_pairs(pairs: DataFrame, elements: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sets are similar, compared exactly."""
+    left, right = (elements.select(F.col("same").alias(x), F.col("elements").alias(f"of_{x}")) for x in "ab")
     common = F.size(F.array_intersect("of_a", "of_b"))
     return (pairs.join(left, "a").join(right, "b")
             .where(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"))
@@ -205,10 +211,21 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
     documents whose sets of ``words``-grams have a Jaccard similarity of ``percent`` or more."""
     counts = shingle_counts(documents, words)
     sets = group_near_copies(by_smallest_shingle(documents, words), words, percent, counts).checkpoint()
-    pairs = tree_pairs(sets, percent).checkpoint()
-    links = similar_pairs(pairs, sets, documents, words, percent)
-    near = sets.where("same != leader").select(F.col("same").alias("a"), F.col("leader").alias("b"))
-    components = connected_components(near.union(links))
+    own = sets.where("bits IS NOT NULL")
+    near = own.where("same != leader").select(F.col("same").alias("a"), F.col("leader").alias("b"))
+    shared = between_groups(own.select(F.explode("rare").alias("shingle"), "same", "leader")).checkpoint()
+    elements = set_elements(shared.select("same").union(shared.select("low")).distinct(), sets, documents, words).checkpoint()
+    # Each set is compared with the leader that it shares most shingles with. This joins
+    # the groups of a large family before pairs are made.
+    stars = (shared.where("leader != low").groupBy("same").agg(F.mode("low", True).alias("b"))
+             .select(F.col("same").alias("a"), "b"))
+    near = near.union(similar_pairs(stars, elements, percent)).checkpoint()
+    groups = connected_components(near).select(F.col("id").alias("same"), "component_id")
+    shared = (shared.join(groups, "same", "left")
+              .select("shingle", "same", F.coalesce("component_id", "leader").alias("leader")))
+    marks = own.select("same", "n", "bits").dropDuplicates(["same"])
+    pairs = tree_pairs(between_groups(shared), marks, percent)
+    components = connected_components(near.union(similar_pairs(pairs, elements, percent)))
     placed = (sets.select("doc_id", "n", "same").join(components, F.col("same") == F.col("id"), "left")
               .select("doc_id", "n", F.when(F.col("n") > 0, F.coalesce("component_id", "same")).alias("component")))
     smallest = placed.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
