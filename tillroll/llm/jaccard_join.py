@@ -37,6 +37,9 @@ COUNTER_BITS = 18
 MOST_TOGETHER = 4096
 """Documents with one smallest shingle that are compared at a time in step 2."""
 
+MOST_BROADCAST = 1_000_000
+"""Pairs of two numbers that are sent to all tasks at most: 16 MB."""
+
 LOWER = np.arange(256)
 LOWER[0x41:0x5B] += 0x20
 BYTE_HASH = np.random.default_rng(3).integers(1, 1 << 63, 256, np.uint64)[LOWER]
@@ -183,8 +186,25 @@ def tree_pairs(shared: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
             .select("shingle", "same", "leader", "n", "bits").mapInArrow(pairs, "a long, b long").where("a != b").distinct())
 
 
-def set_elements(wanted: DataFrame, sets: DataFrame, documents: DataFrame, words: int) -> DataFrame:
-    """The shingle hashes of the ``wanted`` sets."""
+def possible_only(pairs: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
+    """The pairs that may be similar by the bitmaps and sizes of their sets."""
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, bits = ([batch.column(f"{c}_{x}") for x in "ab"] for c in ("n", "bits"))
+            # Each pair is a group of two leaves.
+            group, label = np.repeat(np.arange(len(batch)), 2), np.arange(2 * len(batch))
+            sizes = np.stack([x.to_numpy() for x in n], axis=1).ravel()
+            marks = np.frombuffer(b"".join(x for pair in zip(*map(pa.Array.to_pylist, bits), strict=True) for x in pair), np.uint64)
+            found, _ = possible_pairs(group, sizes, marks.reshape(len(label), -1), label, percent)
+            yield batch.select(["a", "b"]).take(pa.array(np.unique(group[found])))
+
+    left, right = (marks.select(F.col("same").alias(x), F.col("n").alias(f"n_{x}"), F.col("bits").alias(f"bits_{x}")) for x in "ab")
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "n_a", "n_b", "bits_a", "bits_b").mapInArrow(check, "a long, b long")
+
+
+def set_elements(pairs: DataFrame, sets: DataFrame, documents: DataFrame, words: int) -> DataFrame:
+    """The shingle hashes of the sets in ``pairs``. Up to ``MOST_BROADCAST`` ids go to all tasks, so
+    that the texts stay where they are; more are joined by a shuffle."""
     def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             # Another document may have the same id; its set has another hash.
@@ -193,13 +213,17 @@ def set_elements(wanted: DataFrame, sets: DataFrame, documents: DataFrame, words
             yield pa.RecordBatch.from_arrays([pa.array([s for s, _ in found], pa.int64()),
                                               pa.array([x for _, x in found], pa.list_(pa.int64()))], ["same", "elements"])
 
-    chosen = sets.join(wanted, "same", "left_semi").groupBy("same").agg(F.min("doc_id").alias("_id"))
+    wanted = pairs.select(F.col("a").alias("same")).union(pairs.select("b")).distinct()
+    chosen = sets.join(wanted, "same", "left_semi").groupBy("same").agg(F.min("doc_id").alias("_id")).checkpoint()
+    chosen = F.broadcast(chosen) if chosen.count() <= MOST_BROADCAST else chosen
     return (documents.select("doc_id", "text").join(chosen, F.col("doc_id").eqNullSafe(F.col("_id"))).select("same", "text")
             .mapInArrow(elements, "same long, elements array<long>").dropDuplicates(["same"]))
 
 
-def similar_pairs(pairs: DataFrame, elements: DataFrame, percent: int) -> DataFrame:
+def similar_pairs(pairs: DataFrame, sets: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose sets are similar, compared exactly."""
+    pairs = pairs.checkpoint()
+    elements = set_elements(pairs, sets, documents, words)
     left, right = (elements.select(F.col("same").alias(x), F.col("elements").alias(f"of_{x}")) for x in "ab")
     common = F.size(F.array_intersect("of_a", "of_b"))
     return (pairs.join(left, "a").join(right, "b")
@@ -214,18 +238,18 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
     own = sets.where("bits IS NOT NULL")
     near = own.where("same != leader").select(F.col("same").alias("a"), F.col("leader").alias("b"))
     shared = between_groups(own.select(F.explode("rare").alias("shingle"), "same", "leader")).checkpoint()
-    elements = set_elements(shared.select("same").union(shared.select("low")).distinct(), sets, documents, words).checkpoint()
+    marks = own.select("same", "n", "bits").dropDuplicates(["same"])
     # Each set is compared with the leader that it shares most shingles with. This joins
     # the groups of a large family before pairs are made.
     stars = (shared.where("leader != low").groupBy("same").agg(F.mode("low", True).alias("b"))
              .select(F.col("same").alias("a"), "b"))
-    near = near.union(similar_pairs(stars, elements, percent)).checkpoint()
+    stars = possible_only(stars, marks, percent)
+    near = near.union(similar_pairs(stars, sets, documents, words, percent)).checkpoint()
     groups = connected_components(near).select(F.col("id").alias("same"), "component_id")
     shared = (shared.join(groups, "same", "left")
               .select("shingle", "same", F.coalesce("component_id", "leader").alias("leader")))
-    marks = own.select("same", "n", "bits").dropDuplicates(["same"])
     pairs = tree_pairs(between_groups(shared), marks, percent)
-    components = connected_components(near.union(similar_pairs(pairs, elements, percent)))
+    components = connected_components(near.union(similar_pairs(pairs, sets, documents, words, percent)))
     placed = (sets.select("doc_id", "n", "same").join(components, F.col("same") == F.col("id"), "left")
               .select("doc_id", "n", F.when(F.col("n") > 0, F.coalesce("component_id", "same")).alias("component")))
     smallest = placed.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -33,6 +33,7 @@ BITS = 64 * HASHES
 PART_BITS = 15
 """Votes are first summed for parts of a text of 2 to the power of this many terms."""
 BLOCK_ROWS = 1000
+MOST_BLOCKS = 10_000
 
 
 def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
@@ -98,7 +99,7 @@ def in_blocks(documents: DataFrame) -> DataFrame:
     """Add ``block``: rows in blocks of about ``BLOCK_ROWS`` by ascending ``doc_id``."""
     span = documents.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n")).first()
     low, high = span.low or 0, span.high or 0
-    width = max(1, (high - low + 1) * BLOCK_ROWS // max(span.n, 1))
+    width = max(1, (high - low + 1) * BLOCK_ROWS // max(span.n, 1), (high - low) // MOST_BLOCKS + 1)
     return documents.withColumn("block", F.coalesce(F.floor((F.col("doc_id") - low) / width), F.lit(-1)))
 
 
@@ -114,7 +115,8 @@ def with_next(rows: DataFrame, order: list[str], value: str, name: str) -> DataF
     start = F.first("first").over(ring.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     links = firsts.select(F.col("block").alias("_block"), F.coalesce(F.lead("first").over(ring), start).alias("_first"))
     values = rows.select(F.struct(*order).alias("_row"), F.struct(value).alias("_value"))
-    links = (links.join(values, F.col("_first").eqNullSafe(F.col("_row"))).dropDuplicates(["_block"])
+    # There are at most MOST_BLOCKS links of a few numbers each, so all tasks can have them.
+    links = (F.broadcast(links).join(values, F.col("_first").eqNullSafe(F.col("_row"))).dropDuplicates(["_block"])
              .select("_block", "_value"))
     return (here.join(links, F.col("block") == F.col("_block"), "left")
             .withColumn(name, F.coalesce("_next", "_value")[value]).drop("_next", "_block", "_value"))
