@@ -19,6 +19,8 @@ gives an empty mix; the order of the input rows does not matter.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -68,6 +70,11 @@ def _log_factorial(n: Column) -> Column:
     return F.when(n <= 8, F.get(small, n.cast("int"))).otherwise(series)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where ``value`` is computed once however often ``use`` refers to it."""
+    return F.transform(F.array(value), lambda held: use(held))[0]
+
+
 def hypergeometric(total: Column, marked: Column, drawn: Column, uniform: Column) -> Column:
     """How many of ``drawn`` out of ``total`` are among the ``marked``: the quantile of the
     hypergeometric distribution at ``uniform``, within ten deviations of the mean."""
@@ -77,14 +84,16 @@ def hypergeometric(total: Column, marked: Column, drawn: Column, uniform: Column
     high = F.least(drawn, marked, F.ceil(mean + spread)).cast("long")
     weight = lambda k: -(_log_factorial(k) + _log_factorial(marked - k) + _log_factorial(drawn - k)
                          + _log_factorial(total - marked - drawn + k))
-    logs = F.transform(F.sequence(low, high), weight)
-    chances = F.transform(logs, lambda x: F.exp(x - F.array_max(logs)))
-    whole = F.aggregate(chances, F.lit(0.0), lambda a, x: a + x)
+    relative = lambda logs: _once(F.array_max(logs), lambda top: F.transform(logs, lambda x: F.exp(x - top)))
     state = lambda over, k: F.struct(over.alias("over"), k.alias("k"))
-    # Subtract chances from the uniform share until it is used up.
-    found = F.aggregate(chances, state(uniform * whole, low), lambda s, x: F.when(
-        s["over"] > x, state(s["over"] - x, s["k"] + 1)).otherwise(state(F.lit(-1.0), s["k"])))
-    return F.least(found["k"], high)
+
+    def quantile(chances: Column) -> Column:
+        # Subtract chances from the uniform share until it is used up.
+        whole = F.aggregate(chances, F.lit(0.0), lambda a, x: a + x)
+        return F.aggregate(chances, state(uniform * whole, low), lambda s, x: F.when(
+            s["over"] > x, state(s["over"] - x, s["k"] + 1)).otherwise(state(F.lit(-1.0), s["k"])))["k"]
+
+    return F.least(_once(_once(F.transform(F.sequence(low, high), weight), relative), quantile), high)
 
 
 def shard_quotas(blocks: DataFrame, levels: int, seed: int) -> DataFrame:
@@ -99,9 +108,9 @@ def shard_quotas(blocks: DataFrame, levels: int, seed: int) -> DataFrame:
     def draws(level: int):
         def divide(state: Column, q: Column) -> Column:
             uniform = F.pmod(F.xxhash64(q["source"], F.col("shard"), F.lit(level), F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
-            mine = hypergeometric(state["total"], q["n"], state["slots"], uniform)
-            return F.struct((state["total"] - q["n"]).alias("total"), (state["slots"] - mine).alias("slots"),
-                            F.concat(state["left"], F.array(mine)).alias("left"))
+            return _once(hypergeometric(state["total"], q["n"], state["slots"], uniform), lambda mine: F.struct(
+                (state["total"] - q["n"]).alias("total"), (state["slots"] - mine).alias("slots"),
+                F.concat(state["left"], F.array(mine)).alias("left")))
         return divide
 
     for level in range(levels):
