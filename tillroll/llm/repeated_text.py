@@ -147,6 +147,7 @@ def single_strings(parts: pa.RecordBatch, span: int) -> Iterator[pa.RecordBatch]
 def unit_texts(open_units: DataFrame, documents: DataFrame, span: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(batch.column("found").is_valid())
             found = batch.column("found")
             row = pc.list_parent_indices(found)
             gram, place, n, common = found.flatten().flatten()
@@ -168,7 +169,9 @@ def unit_texts(open_units: DataFrame, documents: DataFrame, span: int) -> DataFr
     common = open_units.groupBy("gram").count().where(F.col("count") > MOST_UNITS).select(F.col("gram").alias("_gram"))
     open_units = (open_units.join(common, F.col("gram") == F.col("_gram"), "left")
                   .withColumn("common", F.col("_gram").isNotNull()).drop("_gram"))
-    return (by_document(open_units, documents, ["gram", "place", "n", "common"]).where("found IS NOT NULL")
+    # Documents without open units are left out in cut(): a filter here would change how the texts
+    # are read, and Spark could not use their shuffle again where the repeats are cut out.
+    return (by_document(open_units, documents, ["gram", "place", "n", "common"])
             .select("doc_id", "text", "found").mapInArrow(cut, "gram long, doc_id long, place long, part binary"))
 
 
