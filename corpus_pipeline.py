@@ -27,10 +27,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies: the one with the smallest id."""
-    groups = jaccard_join.similar_documents(docs)
-    kept = groups.where("doc_id <=> component_id").select("doc_id").distinct()
-    kept = kept.select(F.col("doc_id").alias("_id"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    kept = jaccard_join.similar_documents(docs).where("doc_id <=> component_id")
+    # A struct is never null, so the join and the removal of repeated ids share a shuffle.
+    own_id = F.struct("doc_id").alias("_id")
+    return docs.select("*", own_id).join(kept.select(own_id), "_id", "left_semi").dropDuplicates(["_id"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

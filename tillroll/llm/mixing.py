@@ -140,20 +140,21 @@ def mix(documents: DataFrame, block_words: int = 1024, levels: int = 4, seed: in
     time the stream is read), ``first_word``, ``words``, ``shard``, and ``order_key``, by
     which the shard is to be sorted."""
     key = F.xxhash64("doc_id", "size", F.lit(seed))
+    # One column for source and bucket, never null: the running sums and the join then share a
+    # shuffle of the documents.
     documents = documents.withColumn("_key", key).withColumn(
-        "_bucket", F.shiftrightunsigned("_key", 64 - BUCKET_BITS))
-    buckets = documents.groupBy("source", "_bucket").agg(F.sum("size").alias("size"))
-    earlier = Window.partitionBy("source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.select("source", "_bucket", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("_before"))
+        "_place", F.struct("source", F.shiftrightunsigned("_key", 64 - BUCKET_BITS).alias("bucket")))
+    buckets = documents.groupBy("_place").agg(F.sum("size").alias("size"))
+    earlier = Window.partitionBy("_place.source").orderBy("_place.bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = buckets.select("_place", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("_before"))
     targets = source_targets(documents.select("source", "size"), total_share, weights, most).withColumn(
         "_take", F.round("target").cast("long"))
     quotas = shard_quotas(targets.select("source", F.ceil(F.col("_take") / block_words).alias("blocks")), levels, seed)
-    same = lambda a, b, *names: [a[n].eqNullSafe(b[n]) for n in names]
-    targets = targets.join(quotas, same(targets, quotas, "source")).drop(quotas["source"])
-    starts = buckets.join(targets, same(buckets, targets, "source")).drop(targets["source"])
-    within = Window.partitionBy("source", "_bucket").orderBy("_key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    targets = targets.join(quotas, targets["source"].eqNullSafe(quotas["source"])).drop(quotas["source"])
+    starts = buckets.join(targets, F.col("_place.source").eqNullSafe(targets["source"])).drop("source")
+    within = Window.partitionBy("_place").orderBy("_key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     placed = documents.withColumn("_within", F.coalesce(F.sum("size").over(within), F.lit(0)))
-    placed = placed.join(starts, same(placed, starts, "source", "_bucket")).drop(starts["source"], starts["_bucket"])
+    placed = placed.join(starts, "_place")
 
     def pieces(number: int) -> Column:
         start = F.col("_before") + F.col("_within") + number * F.col("source_size")
@@ -170,7 +171,7 @@ def mix(documents: DataFrame, block_words: int = 1024, levels: int = 4, seed: in
         return F.when(taken > 0, F.transform(blocks, piece)).otherwise(F.array())
 
     every = F.concat(*[pieces(n) for n in range(int(-(-most // 1)))])
-    return placed.withColumn("pieces", every).drop("_key", "_bucket", "_before", "_within", "_take", "shard_ends")
+    return placed.withColumn("pieces", every).drop("_key", "_place", "_before", "_within", "_take", "shard_ends")
 
 
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
