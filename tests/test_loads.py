@@ -131,3 +131,29 @@ def test_conform_binds_by_name_and_rejects_misfits(spark):
         conform(bad, FACT_SALES).collect()
     with pytest.raises(ValueError):
         conform(spark.createDataFrame([(1, 2)], "salesid long, extra int"), FACT_SALES)
+
+
+def test_new_warehouse_has_the_declared_columns(spark, sf001, odd):
+    shared_dir(spark)
+    rows = etl.star_schema_create_job(spark, sf001).orderBy("table_name", "position").collect()
+    types = {}
+    for r in rows:
+        types.setdefault(r.table_name, []).append(r.data_type)
+    money, text = "decimal(10,2)", "string"
+    assert types == {
+        "dimdate": ["bigint", "date", "int", "int", "int", "int", text, "int", "boolean"],
+        "dimproduct": ["bigint", text, text, text, money, money],
+        "dimstore": ["bigint", text, text, text],
+        "factsales": ["bigint", "bigint", "bigint", "bigint", "int", money]}
+    limits = {r.column_name: r.max_length for r in rows if r.max_length}
+    assert limits == {"productname": 100, "category": 50, "subcategory": 50, "storename": 100, "city": 50,
+                      "region": 50, "weekday": 15}
+    for folder in (sf001, odd):
+        held = {r.column_name: r.n_values for r in etl.star_schema_create_job(spark, folder).where("position = 1").collect()
+                if r.table_name in ("dimproduct", "factsales")}
+        products = spark.read.parquet(os.path.join(folder, "products.parquet")).distinct().where(
+            "coalesce(length(productname), 0) <= 100 AND coalesce(length(category), 0) <= 50 "
+            "AND coalesce(length(subcategory), 0) <= 50")
+        sales = spark.read.parquet(os.path.join(folder, "sales_extract.parquet")).distinct()
+        assert held == {"productid": products.where("productid IS NOT NULL").count(),
+                        "salesid": sales.where("salesid IS NOT NULL").count()}

@@ -149,6 +149,25 @@ def table_summary(warehouse: Warehouse, table: str) -> DataFrame:
         F.lit(table).alias("table_name"), "row_count", F.lit(len(df.columns)).alias("column_count"))
 
 
+def column_summary(warehouse: Warehouse) -> DataFrame:
+    """One row per column of the warehouse tables: its place, type, text limit and number of
+    non-null values. Each table is read once."""
+    parts = []
+    for spec in STAR_SCHEMA.values():
+        df = warehouse.read(spec.name)
+        columns = F.array(*[F.struct(
+            F.lit(place).alias("position"), F.lit(f.name).alias("column_name"),
+            F.lit(f.dataType.simpleString()).alias("data_type"),
+            F.lit(spec.text_limits.get(f.name)).cast("int").alias("max_length"), F.col(f.name).alias("n_values"))
+            for place, f in enumerate(df.schema.fields, 1)])
+        parts.append(df.agg(*[F.count(c).alias(c) for c in df.columns])
+                     .select(F.lit(spec.name).alias("table_name"), F.inline(columns)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 # ---- jobs over a source folder -------------------------------------------------------
 
 def table_layout_job(spark: SparkSession, source_dir: str) -> DataFrame:
