@@ -8,7 +8,8 @@ threshold. No link between different texts is lost:
    joins the first earlier one there that it is similar to. Thousands of near copies
    shrink to a few groups this way.
 3. Similar sets share one of their rarest shingles. Where sets of different groups share
-   some, each is compared with one leader, which joins groups of one family.
+   some, each is compared with some sets of a larger group, which joins groups of one family.
+   This is done twice, as the groups of a large family join step by step.
 4. Sets of groups that are still apart and share a rare shingle meet in signature trees,
    which return the pairs that may be similar. These are compared exactly, and connected
    components join all links.
@@ -34,6 +35,12 @@ from tillroll.session import shared_dir
 from tillroll.sources.tables import read_table
 
 COUNTER_BITS = 18
+FAMILY_ROUNDS = 2
+"""How often step 3 is done. More rounds leave fewer pairs to step 4; no link depends on them."""
+
+FAMILY_TRIES = 16
+"""Sets of a larger group that a set is compared with in step 3. No link depends on them either."""
+
 MOST_TOGETHER = 4096
 """Documents with one smallest shingle that are compared at a time in step 2."""
 
@@ -165,11 +172,22 @@ def group_near_copies(rows: DataFrame, words: int, percent: int, counts: np.ndar
 
 
 def between_groups(rows: DataFrame) -> DataFrame:
-    """Rows of ``shingle``, ``same`` and ``leader`` whose shingle sets of several leaders have, with
-    the smallest of these leaders as ``low``."""
+    """The rows of ``shingle``, ``same`` and ``leader`` whose shingle sets of several leaders have."""
     group = Window.partitionBy("shingle")
     return (rows.withColumn("low", F.min("leader").over(group)).withColumn("high", F.max("leader").over(group))
-            .where("low != high").drop("high"))
+            .where("low != high").select("shingle", "same", "leader"))
+
+
+def family_pairs(shared: DataFrame) -> DataFrame:
+    """For each set ``a`` up to ``FAMILY_TRIES`` sets ``b`` of the group that it shares most shingles
+    with, among the groups that have most sets at one of its shingles."""
+    sets = shared.groupBy("shingle", "leader").agg(
+        F.count("*").alias("n"), F.min_by("same", F.xxhash64("shingle", "same")).alias("other"))
+    largest = sets.groupBy("shingle").agg(F.max_by(F.struct("leader", "other"), F.struct("n", "leader")).alias("top"))
+    met = (shared.join(largest, "shingle").where("leader != top.leader").groupBy("same", "top.leader")
+           .agg(F.count("*").alias("n"), F.slice(F.sort_array(F.collect_set("top.other")), 1, FAMILY_TRIES).alias("others")))
+    return (met.groupBy("same").agg(F.max_by("others", F.struct("n", "leader")).alias("others"))
+            .select(F.col("same").alias("a"), F.explode("others").alias("b")))
 
 
 def tree_pairs(shared: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
@@ -239,16 +257,13 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
     near = own.where("same != leader").select(F.col("same").alias("a"), F.col("leader").alias("b"))
     shared = between_groups(own.select(F.explode("rare").alias("shingle"), "same", "leader")).checkpoint()
     marks = own.select("same", "n", "bits").dropDuplicates(["same"])
-    # Each set is compared with the leader that it shares most shingles with. This joins
-    # the groups of a large family before pairs are made.
-    stars = (shared.where("leader != low").groupBy("same").agg(F.mode("low", True).alias("b"))
-             .select(F.col("same").alias("a"), "b"))
-    stars = possible_only(stars, marks, percent)
-    near = near.union(similar_pairs(stars, sets, documents, words, percent)).checkpoint()
-    groups = connected_components(near).select(F.col("id").alias("same"), "component_id")
-    shared = (shared.join(groups, "same", "left")
-              .select("shingle", "same", F.coalesce("component_id", "leader").alias("leader")))
-    pairs = tree_pairs(between_groups(shared), marks, percent)
+    for _ in range(FAMILY_ROUNDS):
+        stars = possible_only(family_pairs(shared), marks, percent)
+        near = near.union(similar_pairs(stars, sets, documents, words, percent)).checkpoint()
+        groups = connected_components(near).select(F.col("id").alias("same"), "component_id")
+        shared = between_groups(shared.join(groups, "same", "left").select(
+            "shingle", "same", F.coalesce("component_id", "leader").alias("leader"))).checkpoint()
+    pairs = tree_pairs(shared, marks, percent)
     components = connected_components(near.union(similar_pairs(pairs, sets, documents, words, percent)))
     placed = (sets.select("doc_id", "n", "same").join(components, F.col("same") == F.col("id"), "left")
               .select("doc_id", "n", F.when(F.col("n") > 0, F.coalesce("component_id", "same")).alias("component")))
