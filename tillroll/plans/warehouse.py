@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import kpis
+from tillroll.plans.kpi_views import KPI_VIEWS
 from tillroll.schemas import STAR_SCHEMA, TableSpec
 from tillroll.session import run_dir
 from tillroll.sources.tables import read_table
@@ -109,12 +110,37 @@ class Warehouse:
         self.spark.sql(f"TRUNCATE TABLE {self.name(table)}")
 
     def register_kpi_views(self) -> DataFrame:
-        """(Re)register the eight KPI views over the current tables; see
-        :func:`register_kpi_views`. Keys are validated on load, so no de-duplication."""
+        """Store the eight KPI views in the database, and (re)register them in this session
+        over the current tables; see :func:`register_kpi_views`. Keys are validated on load,
+        so no de-duplication."""
+        self.store_kpi_views()
         r = self.read
         return register_kpi_views(self.spark, r("factsales"), r("dimproduct"), r("dimstore"),
                                   r("dimdate"), dedupe=False)
 
+    def store_kpi_views(self) -> None:
+        """Store the KPI views in the database, replacing earlier ones, where every session of
+        the catalog can read them. Other warehouses keep their own."""
+        for view, sql in KPI_VIEWS.items():
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(view)} AS {sql.format(db=self.database)}")
+
+
+def view_totals(warehouse: Warehouse) -> DataFrame:
+    """Rows, revenue and units of each stored KPI view, null where a view has no such total. The
+    views are read by a new session."""
+    reader = warehouse.spark.newSession()
+    parts = []
+    for view in KPI_VIEWS:
+        rows = reader.table(warehouse.name(view))
+        total = lambda c: F.sum(c) if c in rows.columns else F.lit(None)
+        parts.append(rows.agg(F.count("*").alias("n_rows"), total("total_revenue").cast("decimal(30,2)").alias("total_revenue"),
+                              total("total_quantity").cast("bigint").alias("total_quantity"))
+                     .select(F.lit(view).alias("view_name"), "*"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
 
 def register_kpi_views(spark: SparkSession, sales: DataFrame, products: DataFrame,
                        stores: DataFrame, calendar: DataFrame, dedupe: bool = True) -> DataFrame:
