@@ -38,6 +38,9 @@ KNOWN_WORDS = 400_000
 """Words whose ids a task keeps before it starts anew."""
 
 BLOCK_CHARS = 2_000_000
+BLOCK_IDS = 500_000
+"""Characters encoded and ids decoded at a time; one longer text is a block of its own."""
+
 NO_RANK = np.iinfo(np.int64).max
 
 
@@ -173,6 +176,14 @@ class BytePairCodec:
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
         """Texts of the ids between consecutive offsets."""
+        out, first = [], 0
+        while first < len(offsets) - 1:
+            last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + BLOCK_IDS, "right")) - 1)
+            out += self._decode_block(ids[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
+            first = last
+        return out
+
+    def _decode_block(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
         known = (ids >= 0) & (ids < self.size)
         ids = np.where(known, ids, 0)
         lengths = np.where(known, np.diff(self.piece_offsets)[ids], 0)
