@@ -92,3 +92,15 @@ def test_near_vectors_equal_brute_force(spark):
     assert 0.9 * near.sum() <= found <= near.sum() and near.sum() > 50
     assert all(got[i].n_links <= n for i, n in zip(good, near.sum(axis=1), strict=True))
     assert all(got[i].n_links == 0 and got[i].kept for i in range(len(vectors)) if i not in good)
+
+
+def test_links_within_a_large_group_of_near_vectors(spark, monkeypatch):
+    shared_dir(spark)
+    monkeypatch.setattr(pivot_index, "ROWS_PER_PIVOT", 3)  # as many pivots in the group as in one of a large table
+    rng = np.random.default_rng(4)
+    centre = pivot_index.unit(rng.normal(size=(1, 64)))
+    vectors = np.concatenate([centre + 0.33 * pivot_index.unit(rng.normal(size=(1000, 64))), rng.normal(size=(2000, 64))])
+    rows = spark.createDataFrame([*enumerate(vectors.tolist())], "vec_id long, embedding array<double>")
+    unit = pivot_index.unit(vectors)
+    links = (unit @ unit.T >= 0.9).sum() - len(unit)
+    assert 0.9 * links <= sum(r.n_links for r in pivot_index.near_duplicates(rows).collect()) <= links

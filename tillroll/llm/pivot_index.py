@@ -1,7 +1,7 @@
 """Near duplicates among embeddings, with an index of pivot permutations.
 
-A bounded sample of the vectors serves as pivots. Every vector is described by its
-nearest pivots, and each pivot's inverted list holds the vectors that have it among them.
+A bounded sample of the vectors, without those that are close to another one, serves as
+pivots. Every vector is described by its nearest pivots, and each pivot's inverted list holds the vectors that have it among them.
 Two vectors of a list that share enough pivots are candidates, and their cosine is then
 computed in double precision. A pair is judged only in the list of the first pivot that
 it shares.
@@ -32,6 +32,8 @@ ROWS_PER_PIVOT = 50
 NEAREST = 12
 """How many of its nearest pivots describe a vector."""
 LEAST_SHARED = 2
+APART = 0.1
+"""How far below the cosine of a link that of two pivots must be."""
 BLOCK_ROWS = 1500
 
 
@@ -51,6 +53,16 @@ def usable(vector: str = "embedding"):
     return F.coalesce(~F.exists(vector, bad) & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def spread_out(pivots: np.ndarray, cosine: float) -> np.ndarray:
+    """The pivots without those whose cosine with an earlier one is at least ``cosine``. Among
+    many pivots within one group of near copies, its members would each choose others."""
+    close, kept = pivots @ pivots.T >= cosine, np.ones(len(pivots), bool)
+    for i in range(len(pivots)):
+        if kept[i]:
+            kept[i + 1:] &= ~close[i, i + 1:]
+    return pivots[kept]
+
+
 def nearest_pivots(pivots: np.ndarray):
     """A column function from vectors to the numbers of their nearest pivots."""
     count = min(NEAREST, len(pivots))
@@ -111,6 +123,7 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     length = max(map(len, drawn), key=[*map(len, drawn)].count, default=0)
     pivots = unit(np.array([v for v in drawn if len(v) == length], float).reshape(-1, length)) if drawn else np.zeros((0, 1))
     if drawn:
+        pivots = spread_out(pivots, cosine - APART)
         indexed = (entries.where(F.size("embedding") == length)
                    .withColumn("near", nearest_pivots(pivots)("embedding"))
                    .withColumn("pivot", F.explode("near")).checkpoint())
