@@ -25,19 +25,33 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
             .where(F.col("lang") != language_id.UNKNOWN).select(docs.columns))
 
 
+def with_keys(docs: DataFrame) -> DataFrame:
+    """Add ``_key``, never null and different for different documents: the id, or a hash of id
+    and text where the id is missing or several rows have it."""
+    shared = docs.groupBy(F.struct("doc_id").alias("_id")).count().where("count > 1").select("_id").checkpoint()
+    if shared.count() <= jaccard_join.MOST_BROADCAST:
+        shared = F.broadcast(shared)
+    alone = F.when(F.col("_shared").isNull(), F.col("doc_id"))
+    return (docs.withColumn("_id", F.struct("doc_id")).join(shared.withColumn("_shared", F.lit(True)), "_id", "left")
+            .withColumn("_key", F.coalesce(alone, F.xxhash64("doc_id", "text"))).drop("_id", "_shared"))
+
+
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies: the one with the smallest id."""
-    kept = jaccard_join.similar_documents(docs).where("doc_id <=> component_id")
-    # A struct is never null, so the join and the removal of repeated ids share a shuffle.
-    own_id = F.struct("doc_id").alias("_id")
-    return docs.select("*", own_id).join(kept.select(own_id), "_id", "left_semi").dropDuplicates(["_id"]).select(docs.columns)
+    """Keep one document of each group of near copies: the one with the smallest key, which is
+    its id unless that is missing or shared."""
+    keyed = with_keys(docs)
+    kept = (jaccard_join.similar_documents(keyed.select(F.col("_key").alias("doc_id"), "text"))
+            .where("doc_id = component_id").select(F.col("doc_id").alias("_key")))
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every passage of 100 bytes or more that an earlier document has. A character of
     which only a part was cut goes too, and documents of which nothing is left go."""
-    left = repeated_text.cut_repeats(docs).select(F.col("doc_id").alias("_id"), repeated_text.as_text("kept").alias("_text"))
-    return (docs.drop("text").join(left, F.col("doc_id") == F.col("_id")).withColumn("text", F.col("_text"))
+    keyed = with_keys(docs)
+    left = (repeated_text.cut_repeats(keyed.select(F.col("_key").alias("doc_id"), "text"))
+            .select(F.col("doc_id").alias("_key"), repeated_text.as_text("kept").alias("text")))
+    return (keyed.drop("text").join(left, "_key")
             .where(F.length("text") > 0).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
 
 
