@@ -38,6 +38,21 @@ def test_marked_articles_are_returned_whole():
     assert page.text(html_text.DEFAULT_WEIGHTS) == "A\nLong text of many words in it.\nB"
 
 
+@pytest.mark.parametrize("before, after", [
+    ("<form>", "</form>"), ('<div class="has-sidebar">', "</div>"), ('<div class="sidebar">', "</div>")])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_an_article_is_kept_whatever_is_around_it(before, after, tag):
+    article = '<h2 id="related-work">Related work</h2><p id="social-impact">Many words of a long text stand here.</p>'
+    page = html_text.Page(f'<body>{before}<div class="nav-bar">Home</div><{tag}>{article}</{tag}>{after}</body>')
+    assert page.text(html_text.DEFAULT_WEIGHTS) == "Related work\nMany words of a long text stand here."
+
+
+def test_long_comments_beside_an_article_are_left_out():
+    comments = '<div id="comments"><article class="comment-body">' + "a reader says " * 50 + "</article></div>"
+    page = html_text.Page(f"<main><article><p>A short text of some words.</p></article>{comments}</main>")
+    assert page.text(html_text.DEFAULT_WEIGHTS) == "A short text of some words."
+
+
 def test_url_rules_and_parts(spark, folder):
     rows = {r.page_id: r for r in url_filter.url_verdicts_job(spark, folder).collect()}
     assert (rows[1].host, rows[1].path, rows[1].rule, rows[1].verdict) == ("a.example.net", "/en/x", "example.net/en/", "allow")

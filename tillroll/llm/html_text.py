@@ -6,7 +6,8 @@ weights learned from pages that mark their article themselves (``<article>`` or
 article, or else of the smallest section, around that region is returned, block by block. Parts that
 never belong to an article (menus, forms, adverts, reader comments and the like, told by
 their tag or class names) are left out before the scan, so that an advert in the middle
-does not split the article.
+does not split the article. A part that holds an article, or most words of a page without
+another article, is never left out, as some pages are one form as a whole.
 
 Edge cases: a null or empty page, and one without words, has an empty text; unclosed tags
 are tolerated, and an unclosed part is not left out; a ``<`` that starts no tag is text;
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect
 from collections import Counter
 from collections.abc import Callable, Iterator
 
@@ -45,11 +47,18 @@ LEFT_OUT_NAMES = frozenset(
     "consent cookie cookies disclaimer discussion disqus footer gdpr menu modal nav navbar navigation newsletter "
     "notice notices pagination popup promo promoted promotion recommended related replies reply share sharing sidebar "
     "signup skip social sponsor sponsored subscribe toolbar widget widgets".split())
-"""Parts of class, id and role names that mark what is not the article."""
+"""Class, id and role names that mark what is not the article."""
 PAGE_HEADER_NAMES = frozenset(("header", "masthead", "topbar"))
 """The same, for parts that are the article's own title inside an article."""
+PLACE_NAMES = frozenset(
+    "area bar block body bottom box button buttons container footer form group inner item items left links list main "
+    "outer page panel posts primary right secondary section site slot top unit wrap wrapper".split())
+"""Words that may stand beside those in a name: ``ad-box`` is an advert, but ``has-sidebar``
+no sidebar and ``related-work`` no list of links."""
+TITLED = frozenset("h1 h2 h3 h4 h5 h6 p li dt dd section".split()) | INLINE
+"""Tags whose ids are often made from the words of a title and say nothing about the part."""
 
-ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?=\s|=|/|$)|display\s*:\s*none""", re.I)
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -64,8 +73,40 @@ def _not_article(tag: str, attributes: str, in_article: bool) -> bool:
         return True
     if not attributes or tag in ("html", "body", "article", "main"):
         return False
-    names = {n.lower() for value in ATTRIBUTE.findall(attributes) for n in NAME_PART.findall(value)}
-    return bool(names & LEFT_OUT_NAMES or not in_article and names & PAGE_HEADER_NAMES or HIDDEN.search(attributes))
+    return _named(tag, attributes, LEFT_OUT_NAMES if in_article else LEFT_OUT_NAMES | PAGE_HEADER_NAMES) or bool(
+        HIDDEN.search(attributes))
+
+
+def _named(tag: str, attributes: str, wanted: frozenset[str]) -> bool:
+    """Whether a whole name in the attributes is one of ``wanted``, alone or with words for places."""
+    for attribute, value in ATTRIBUTE.findall(attributes):
+        if attribute.lower() != "id" or tag not in TITLED:
+            for name in value.strip("\"'").split():
+                words = {w.lower() for w in NAME_PART.findall(name)}
+                if words & wanted and words <= wanted | PLACE_NAMES:
+                    return True
+    return False
+
+
+def _extents(source: str, tokens: list[re.Match]) -> tuple[dict[int, int], list[int], list[int]]:
+    """Where the element that starts at a token is closed, the tokens that start an article (a
+    reader's comment is none), and the number of words before each token and in all."""
+    closed, articles, words, end = {}, [], [0], 0
+    opened: dict[str, list[int]] = {}
+    for i, token in enumerate(tokens):
+        words[-1] += len(source[end:token.start()].split())
+        words.append(words[-1])
+        end = token.end()
+        tag = (token[3] or "").lower()
+        if token[2]:
+            if opened.get(tag):
+                closed[opened[tag].pop()] = i
+        elif tag and tag not in VOID:
+            opened.setdefault(tag, []).append(i)
+            if tag in ("article", "main") and not _named(tag, token[4], LEFT_OUT_NAMES):
+                articles.append(i)
+    words[-1] += len(source[end:].split())
+    return closed, articles, words
 
 
 class Page:
@@ -78,27 +119,27 @@ class Page:
         self.items: list[tuple[str, str, int]] = []
         self.sections: list[tuple[str, int]] = [("page", 0)]
         tokens = list(TOKEN.finditer(source))
-        last_close = {t[3].lower(): i for i, t in enumerate(tokens) if t[2]}
-        section, links, end = 0, 0, 0
-        skipping, depth = "", 0
+        closed, articles, words = _extents(source, tokens)
+        first_end = min((closed[a] for a in articles if a in closed), default=len(tokens))
+        section, links, end, skipped = 0, 0, 0, -1
         for i, token in enumerate(tokens):
-            if not skipping and token.start() > end:
+            if i > skipped and token.start() > end:
                 self.items.append(("linked word" if links else "word", source[end:token.start()], section))
             end = token.end()
             if not token[3]:
                 continue
             tag, closing = token[3].lower(), bool(token[2])
-            if skipping:
-                if tag == skipping:
-                    depth += -1 if closing else 1
-                    if not depth:
-                        skipping = ""
-                        self.items.append((tag, "", section))
-                continue
-            if not closing and tag not in VOID and i < last_close.get(tag, -1) and _not_article(
-                    tag, token[4], self.in_article(section)):
-                skipping, depth = tag, 1
+            if i <= skipped:
+                if i == skipped:
+                    self.items.append((tag, "", section))
                 continue
+            if i in closed and _not_article(tag, token[4], self.in_article(section)):
+                last = closed[i]
+                held = bisect(articles, i) < bisect(articles, last)
+                apart = first_end < i or bool(articles) and articles[-1] > last
+                if not held and (apart or 2 * (words[last] - words[i]) <= words[-1]):
+                    skipped = last
+                    continue
             if tag in SECTIONS:
                 if not closing:
                     self.sections.append((tag, section))
@@ -111,7 +152,7 @@ class Page:
             elif tag == "a":
                 links = 0 if closing else 1
             self.items.append((tag, "", section))
-        if not skipping and end < len(source):
+        if end < len(source):
             self.items.append(("word", source[end:], section))
 
     def around(self, section: int) -> list[int]:
