@@ -19,10 +19,13 @@ from tillroll.sources.tables import read_table
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language (no text or no letter) and set ``lang`` to the
-    predicted one. Documents between two languages stay, as both are wanted."""
-    judged = language_id.judge(language_id.fit(docs))
-    return (docs.withColumn("lang", judged(F.col("text"))["lang_pred"])
-            .where(F.col("lang") != language_id.UNKNOWN).select(docs.columns))
+    predicted one. Documents between two languages stay, as both are wanted. Without any
+    labelled text to learn from, ``lang`` stays as it is."""
+    model = language_id.fit(docs)
+    docs = docs.where(F.col("text").rlike(r"\p{L}"))
+    if model is None:
+        return docs
+    return docs.withColumn("lang", language_id.judge(model)(F.col("text"))["lang_pred"])
 
 
 def with_keys(docs: DataFrame) -> DataFrame:

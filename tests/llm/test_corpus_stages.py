@@ -19,3 +19,12 @@ def test_different_texts_stay_whatever_their_ids(spark):
     assert sorted((str(r.doc_id), r.text) for r in kept.collect()) == wanted
     cut = corpus_pipeline.cut_repeated_passages(spark, kept, "")
     assert sorted((str(r.doc_id), r.text) for r in cut.collect()) == wanted and cut.columns == kept.columns
+
+
+def test_documents_stay_where_no_language_is_known(spark):
+    docs = documents(spark)
+    silent = spark.createDataFrame([(9, "12 + 3", None, "a", 6, ""), (10, None, None, "a", 0, "")], SCHEMA)
+    kept = corpus_pipeline.keep_known_languages(spark, docs.union(silent), "")
+    assert sorted(kept.collect(), key=str) == sorted(docs.collect(), key=str)
+    named = corpus_pipeline.keep_known_languages(spark, documents(spark, "en").union(silent), "")
+    assert [r.lang for r in named.collect()] == ["en"] * docs.count()
