@@ -4,9 +4,9 @@ Two documents are linked if the Jaccard similarity of their shingle sets reaches
 threshold. No link between different texts is lost:
 
 1. A pass counts hashed shingles in a table of fixed size, to tell common ones from rare.
-2. Documents meet by their smallest shingle hash. Copies become one set, and each set
-   joins the first earlier one there that it is similar to. Thousands of near copies
-   shrink to a few groups this way.
+2. Another pass reduces every text to its set's hash, a bitmap and its rarest shingles. Copies
+   become one set. Sets with the same smallest shingle meet with their texts, and each joins the
+   first earlier one that it is similar to. Thousands of near copies shrink to a few groups this way.
 3. Similar sets share one of their rarest shingles. Where sets of different groups share
    some, each is compared with some sets of a larger group, which joins groups of one family.
    This is done twice, as the groups of a large family join step by step.
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.components import connected_components
 from tillroll.llm.flat_text import IS_SPACE, text_blocks, whole_runs
 from tillroll.llm.signature_tree import possible_pairs, signature
-from tillroll.session import shared_dir
+from tillroll.session import run_dir, shared_dir
 from tillroll.sources.tables import read_table
 
 COUNTER_BITS = 18
@@ -41,8 +41,8 @@ FAMILY_ROUNDS = 2
 FAMILY_TRIES = 16
 """Sets of a larger group that a set is compared with in step 3. No link depends on them either."""
 
-MOST_TOGETHER = 4096
-"""Documents with one smallest shingle that are compared at a time in step 2."""
+MOST_TOGETHER = 1024
+"""Sets with one smallest shingle that are compared in one block in step 2."""
 
 MOST_BROADCAST = 1_000_000
 """Pairs of two numbers that are sent to all tasks at most: 16 MB."""
@@ -103,19 +103,36 @@ def shingle_counts(documents: DataFrame, words: int) -> np.ndarray:
     return total
 
 
-def by_smallest_shingle(documents: DataFrame, words: int) -> DataFrame:
-    """Add the number of shingles ``n``, the set's hash ``same`` and its smallest element ``least``."""
+def describe_sets(documents: DataFrame, words: int, percent: int, counts: np.ndarray) -> DataFrame:
+    """Per document the number of shingles ``n``, the set's hash ``same`` and its smallest element
+    ``least``. The first document of each set in a task also has the set's ``bits`` and its
+    ``rare`` shingles, one of which any similar set shares."""
+    rank = np.minimum(np.argsort(np.argsort(counts, kind="stable")) >> max(COUNTER_BITS - 16, 0), 0xFFFF).astype(np.uint64)
+
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
-            n, same, least = [], [], []
+            n, same, least, bits, rare = [], [], [], [], []
             for i, elements in enumerate(shingle_sets(batch.column("text"), words)):
                 n.append(len(elements))
                 same.append(set_hash(elements) if len(elements) else i)
                 least.append(elements[0].view(np.int64) if len(elements) else i)
-            yield pa.RecordBatch.from_arrays([*batch.columns, *[pa.array(x, pa.int64()) for x in (n, same, least)]],
-                                             ["doc_id", "text", "n", "same", "least"])
+                new = len(elements) > 0 and same[-1] not in seen
+                bits.append(signature(elements).tobytes() if new else None)
+                rare.append(None)
+                if new:
+                    order = rank[elements >> np.uint64(64 - COUNTER_BITS)] << np.uint64(48) | elements >> np.uint64(16)
+                    count = len(elements) + percent * len(elements) // -100 + 1
+                    rare[-1] = elements[np.argpartition(order, count - 1)[:count]].view(np.int64)
+                    seen.add(same[-1])
+            if len(seen) > MOST_BROADCAST:
+                seen.clear()
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), *[pa.array(x, pa.int64()) for x in (n, same, least)],
+                 pa.array(bits, pa.binary()), pa.array(rare, pa.list_(pa.int64()))], ["doc_id", "n", "same", "least", "bits", "rare"])
 
-    return documents.select("doc_id", "text").mapInArrow(add, "doc_id long, text string, n long, same long, least long")
+    return documents.select("doc_id", "text").mapInArrow(
+        add, "doc_id long, n long, same long, least long, bits binary, rare array<long>")
 
 
 def set_hash(elements: np.ndarray) -> int:
@@ -128,47 +145,48 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (len(a) + len(b) - common)
 
 
-def group_near_copies(rows: DataFrame, words: int, percent: int, counts: np.ndarray) -> DataFrame:
-    """Step 2: one row per document with its set's ``leader``. The first document of each set
-    also has its ``bits`` and its rarest shingles, one of which any similar set shares."""
-    rank = np.minimum(np.argsort(np.argsort(counts, kind="stable")) >> max(COUNTER_BITS - 16, 0), 0xFFFF).astype(np.uint64)
+def with_texts(documents: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``chosen`` with the text of the document ``_id``. Up to ``MOST_BROADCAST`` rows go to
+    all tasks, so that other texts stay where they are; more are joined by a shuffle."""
+    chosen = F.broadcast(chosen) if chosen.count() <= MOST_BROADCAST else chosen
+    return documents.select("doc_id", "text").join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")))
+
+
+def near_copies(sets: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """Step 2: pairs ``a``, ``b`` of a set and the leader that it is similar to, among sets with one
+    smallest shingle. Only texts of such sets move. Many sets with one are dealt to blocks."""
+    first = sets.where("bits IS NOT NULL").groupBy("least", "same").agg(F.min("doc_id").alias("_id"))
+    crowds = first.groupBy("least").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    chosen = first.join(crowds, "least").select(
+        "_id", "least", "same", F.pmod("same", F.ceil(F.col("crowd") / MOST_TOGETHER)).alias("block")).checkpoint()
 
     def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_runs(batches, "least", MOST_TOGETHER):
-            least, same, n = (table[c].to_numpy() for c in ("least", "same", "n"))
-            new = np.append(True, (least[1:] != least[:-1]) | (same[1:] != same[:-1])) & (n > 0)
-            chosen = np.flatnonzero(new)
-            texts = table["text"].combine_chunks().take(pa.array(chosen))
-            leader, bits, rare = same.copy(), [None] * len(n), [None] * len(n)
+            least, same = table["least"].to_numpy(), table["same"].to_numpy()
             leaders: list[tuple[int, np.ndarray]] = []
-            known = np.zeros((0, 0))
-            for row, elements in zip(chosen, shingle_sets(texts, words), strict=True):
-                if not leaders or least[leaders[0][0]] != least[row]:
+            known: list[np.ndarray] = []
+            found: list[tuple[int, int]] = []
+            for row, elements in enumerate(shingle_sets(table["text"].combine_chunks(), words)):
+                if row and least[row] != least[row - 1]:
                     leaders, known = [], []
-                mark = signature(elements)
+                # Another document may have the same id; its set has another hash.
+                if set_hash(elements) != same[row]:
+                    continue
+                mark, link = signature(elements), None
                 if leaders:
                     size = np.array([len(x) for _, x in leaders])
                     missing = np.bitwise_count(mark & ~np.array(known)).sum(axis=1, dtype=np.int64)
                     near = np.flatnonzero((100 + percent) * (len(elements) - missing) >= percent * (len(elements) + size))
                     link = next((i for i in near[np.argsort(missing[near])] if similar(elements, leaders[i][1], percent)), None)
-                else:
-                    link = None
                 if link is None:
-                    leaders.append((row, elements))
+                    leaders.append((same[row], elements))
                     known.append(mark)
                 else:
-                    leader[row] = same[leaders[link][0]]
-                order = rank[elements >> np.uint64(64 - COUNTER_BITS)] << np.uint64(48) | elements >> np.uint64(16)
-                count = len(elements) + percent * len(elements) // -100 + 1
-                rare[row] = elements[np.argpartition(order, count - 1)[:count]].view(np.int64)
-                bits[row] = mark.tobytes()
-            yield pa.RecordBatch.from_arrays(
-                [table["doc_id"].combine_chunks(), pa.array(n), pa.array(same), pa.array(leader),
-                 pa.array(bits, pa.binary()), pa.array(rare, pa.list_(pa.int64()))],
-                ["doc_id", "n", "same", "leader", "bits", "rare"])
+                    found.append((same[row], leaders[link][0]))
+            yield pa.RecordBatch.from_pydict({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
-    return (rows.repartition("least").sortWithinPartitions("least", "same", "doc_id")
-            .mapInArrow(group, "doc_id long, n long, same long, leader long, bits binary, rare array<long>"))
+    return (with_texts(documents, chosen).select("least", "block", "same", "text").repartition("least", "block")
+            .sortWithinPartitions("least", "block", "same").mapInArrow(group, "a long, b long").where("a != b"))
 
 
 def between_groups(rows: DataFrame) -> DataFrame:
@@ -221,8 +239,7 @@ def possible_only(pairs: DataFrame, marks: DataFrame, percent: int) -> DataFrame
 
 
 def set_elements(pairs: DataFrame, sets: DataFrame, documents: DataFrame, words: int) -> DataFrame:
-    """The shingle hashes of the sets in ``pairs``. Up to ``MOST_BROADCAST`` ids go to all tasks, so
-    that the texts stay where they are; more are joined by a shuffle."""
+    """The shingle hashes of the sets in ``pairs``."""
     def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             # Another document may have the same id; its set has another hash.
@@ -233,8 +250,7 @@ def set_elements(pairs: DataFrame, sets: DataFrame, documents: DataFrame, words:
 
     wanted = pairs.select(F.col("a").alias("same")).union(pairs.select("b")).distinct()
     chosen = sets.join(wanted, "same", "left_semi").groupBy("same").agg(F.min("doc_id").alias("_id")).checkpoint()
-    chosen = F.broadcast(chosen) if chosen.count() <= MOST_BROADCAST else chosen
-    return (documents.select("doc_id", "text").join(chosen, F.col("doc_id").eqNullSafe(F.col("_id"))).select("same", "text")
+    return (with_texts(documents, chosen).select("same", "text")
             .mapInArrow(elements, "same long, elements array<long>").dropDuplicates(["same"]))
 
 
@@ -251,12 +267,16 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, documents: DataFrame, words
 def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable over links between
     documents whose sets of ``words``-grams have a Jaccard similarity of ``percent`` or more."""
-    counts = shingle_counts(documents, words)
-    sets = group_near_copies(by_smallest_shingle(documents, words), words, percent, counts).checkpoint()
+    folder = run_dir(documents.sparkSession, "shingle-sets")
+    describe_sets(documents, words, percent, shingle_counts(documents, words)).write.parquet(folder)
+    sets = documents.sparkSession.read.parquet(folder)
+    near = near_copies(sets, documents, words, percent).checkpoint()
+    leaders = near.select(F.col("a").alias("same"), F.col("b").alias("leader")).dropDuplicates(["same"])
     own = sets.where("bits IS NOT NULL")
-    near = own.where("same != leader").select(F.col("same").alias("a"), F.col("leader").alias("b"))
-    shared = between_groups(own.select(F.explode("rare").alias("shingle"), "same", "leader")).checkpoint()
-    marks = own.select("same", "n", "bits").dropDuplicates(["same"])
+    shared = between_groups(own.select("same", "rare").join(leaders, "same", "left").select(
+        F.explode("rare").alias("shingle"), "same", F.coalesce("leader", "same").alias("leader"))).checkpoint()
+    marks = (own.select("same", "n", "bits").join(shared.select("same").distinct(), "same", "left_semi")
+             .dropDuplicates(["same"]).checkpoint())
     for _ in range(FAMILY_ROUNDS):
         stars = possible_only(family_pairs(shared), marks, percent)
         near = near.union(similar_pairs(stars, sets, documents, words, percent)).checkpoint()
