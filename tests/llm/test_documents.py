@@ -169,3 +169,16 @@ def test_empty_tables(nothing):
     assert mixing.mix(nothing.drop("size").withColumn("size", mixing.word_count())).count() == 0
     assert bpe.round_trip(nothing, TOKENIZER).count() == 0
     assert simhash.fingerprints(nothing, ["doc_id"]).count() == 0
+
+
+def test_repeats_in_texts_longer_than_a_window(spark, monkeypatch):
+    """Invented letters; passages repeat within a text, across windows and across texts."""
+    monkeypatch.setattr(repeated_text, "WINDOW_BYTES", 700)
+    rng = np.random.default_rng(4)
+    passage = "".join(rng.choice(list("abcdefg "), 900))
+    long = "".join(rng.choice(list("hijkl "), 2500))
+    texts = {1: long[:1000] + passage + long[1000:], 2: "x" + passage + "y" + long[400:1600], 3: passage[:99], 4: passage[300:400]}
+    got = {r.doc_id: [tuple(s) for s in r.spans] for r in repeated_text.cut_repeats(
+        spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    # Document 1 has the last part of document 2 in two halves, before and after the passage.
+    assert got == {1: [], 2: [(1, 901), (902, 2102)], 3: [], 4: [(0, 100)]}

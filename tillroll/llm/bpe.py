@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from tillroll.llm.flat_text import ranges, segment_sums
+from tillroll.llm.flat_text import ranges, segment_sums, text_blocks
 from tillroll.sources.tables import read_table
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -37,10 +37,13 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 KNOWN_WORDS = 400_000
 """Words whose ids a task keeps before it starts anew."""
 
-BLOCK_CHARS = 2_000_000
+BLOCK_CHARS = 1_000_000
 BLOCK_IDS = 500_000
 """Characters encoded and ids decoded at a time; one longer text is a block of its own."""
 
+MERGE_CHARS = 250_000
+"""Characters of new words merged at a time; one longer word is merged alone."""
+
 NO_RANK = np.iinfo(np.int64).max
 
 
@@ -140,6 +143,16 @@ class BytePairCodec:
         word, symbol = (np.concatenate(x) for x in zip(*done, strict=True))
         return symbol[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(words))
 
+    def _merge_waiting(self) -> None:
+        waiting, self.words.waiting = self.words.waiting, []
+        ends = np.cumsum([len(w) for w in waiting])
+        first = 0
+        while first < len(waiting):
+            done = ends[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(ends, done + MERGE_CHARS, "right")))
+            self._learn(*self.merge(waiting[first:last]))
+            first = last
+
     def _numbers(self, text: str) -> list[int]:
         """The word numbers of a text, whose added tokens are cut out first."""
         number = self.words.__getitem__
@@ -161,9 +174,7 @@ class BytePairCodec:
                 numbers.append(np.array(self._numbers(texts[last] or ""), np.int64))
                 chars += len(texts[last] or "")
                 last += 1
-            if self.words.waiting:
-                self._learn(*self.merge(self.words.waiting))
-                self.words.waiting = []
+            self._merge_waiting()
             flat = np.concatenate(numbers)
             lengths = self.lengths[flat]
             out.append(self.ids[ranges(self.starts[flat], lengths)])
@@ -225,9 +236,20 @@ def decoder(tokenizer_file: str) -> Callable[[Column], Column]:
 
 
 def round_trip(documents: DataFrame, tokenizer_file: str) -> DataFrame:
-    """``doc_id``, the token ids of every document's text and the text decoded from them."""
-    ids = documents.select("doc_id", encoder(tokenizer_file)("text").alias("token_ids"))
-    return ids.withColumn("decoded", decoder(tokenizer_file)("token_ids"))
+    """``doc_id``, the ``token_ids`` of every document's text and the text ``decoded`` from them. One
+    worker with one vocabulary does both, a block of texts at a time."""
+    spec = Path(tokenizer_file).read_text(encoding="utf-8")
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last, _, _ in text_blocks(batch.column("text"), BLOCK_CHARS):
+                part = batch.slice(first, last - first)
+                ids, offsets = codec(spec).encode(part.column("text").to_pylist())
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids, pa.int32())),
+                     pa.array(codec(spec).decode(ids, offsets), pa.string())], ["doc_id", "token_ids", "decoded"])
+
+    return documents.select("doc_id", "text").mapInArrow(code, "doc_id long, token_ids array<int>, decoded string")
 
 
 def token_digests_job(spark: SparkSession, source_dir: str, tokenizer_file: str | None = None) -> DataFrame:

@@ -38,6 +38,8 @@ GRAM = 20
 SHARD_BYTES = 1 << 20
 """Text in one suffix array; a single group of units may exceed it."""
 MOST_UNITS = 200_000
+WINDOW_BYTES = 1 << 20
+"""Text hashed at a time."""
 PLACE_BITS = 40
 """A place holds a hash of the text above this many bits of the position in it."""
 
@@ -51,8 +53,8 @@ def units(data: np.ndarray, offsets: np.ndarray, span: int) -> tuple[np.ndarray,
     none = tuple(np.zeros(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64))
     if len(data) < span:
         return none
-    hashes = gram_hashes(data)
-    half = hashes[1 << GRAM.bit_length() - 1]
+    hashes = gram_hashes(data, keep=(1 << GRAM.bit_length() - 1, 64))
+    half = hashes.pop(1 << GRAM.bit_length() - 1)
     grams = half[:len(data) - GRAM + 1] * FACTOR ^ half[len(half) - (len(data) - GRAM + 1):]
     grams ^= grams >> np.uint64(32)
     place_mask = np.uint64((1 << len(grams).bit_length()) - 1)
@@ -80,16 +82,28 @@ def units(data: np.ndarray, offsets: np.ndarray, span: int) -> tuple[np.ndarray,
     return grams[at], whole, start, n
 
 
+def windows(column: pa.Array, span: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Runs of rows as (first row, bytes skipped, bytes, row offsets in them). A longer text comes in
+    several windows, each skipping more of it; every string of ``span`` bytes starts in one of them."""
+    for first, last, data, offsets in text_blocks(column, WINDOW_BYTES):
+        if last > first + 1 or len(data) <= WINDOW_BYTES + span:
+            yield first, 0, data, offsets
+            continue
+        for start in range(0, len(data) - span + 1, WINDOW_BYTES):
+            part = data[start:start + WINDOW_BYTES + span - 1]
+            yield first, start, part, np.array([0, len(part)])
+
+
 def document_units(documents: DataFrame, span: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, above = batch.column("doc_id"), batch.column("above").to_numpy()
-            for first, last, data, offsets in text_blocks(batch.column("text")):
+            for first, skipped, data, offsets in windows(batch.column("text"), span):
                 gram, unit, start, n = units(data, offsets, span)
                 row = np.searchsorted(offsets, start, "right") - 1
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(gram.view(np.int64)), pa.array(unit.view(np.int64)), ids.take(pa.array(row + first)),
-                     pa.array(above[row + first] + start - offsets[row]), pa.array(n.astype(np.int32))],
+                     pa.array(above[row + first] + skipped + start - offsets[row]), pa.array(n.astype(np.int32))],
                     ["gram", "unit", "doc_id", "place", "n"])
 
     return documents.mapInArrow(cut, UNIT)
@@ -137,7 +151,7 @@ def single_strings(parts: pa.RecordBatch, span: int) -> Iterator[pa.RecordBatch]
     """The strings of ``span`` bytes in each part, with a hash of the string as ``gram``."""
     for doc_id, place, part in zip(parts["doc_id"], parts["place"].to_pylist(), parts["part"].to_pylist(), strict=True):
         start = np.arange(len(part) - span + 1)
-        hashes = gram_hashes(np.frombuffer(part, np.uint8))[64]
+        hashes = gram_hashes(np.frombuffer(part, np.uint8), keep=(64,))[64]
         gram = hashes[start] * FACTOR ^ hashes[start + span - 64]
         yield pa.RecordBatch.from_arrays(
             [pa.array(gram.view(np.int64)), pa.array([doc_id.as_py()] * len(start), pa.int64()), pa.array(place + start),

@@ -7,14 +7,17 @@ import numpy as np
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def gram_hashes(data: np.ndarray, longest: int = 64) -> dict[int, np.ndarray]:
-    """Hashes of all runs of 1, 2, 4, ... ``longest`` elements, by length."""
+def gram_hashes(data: np.ndarray, longest: int = 64, keep: tuple[int, ...] | None = None) -> dict[int, np.ndarray]:
+    """Hashes of all runs of 1, 2, 4, ... ``longest`` elements, by length; only the lengths in
+    ``keep``, if given."""
     mixed = (data.astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
     hashes, size = {1: mixed ^ (mixed >> np.uint64(29))}, 1
     while size < longest:
         half = hashes[size]
         pair = half[:max(len(half) - size, 0)] * FACTOR + half[size:]
         hashes[2 * size] = (pair ^ (pair >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+        if keep is not None and size not in keep:
+            del hashes[size]
         size *= 2
     return hashes
 
