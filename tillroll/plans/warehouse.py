@@ -1,6 +1,7 @@
 """The warehouse: a catalog database holding the star schema as Parquet tables.
 
-Tables are managed tables of one database whose location is on shared storage.
+Its tables change together, see :mod:`tillroll.sources.versions`: a load becomes visible in all
+of them in one step, or in none. The database has a view of each table for SQL users.
 Writes bind columns by name and conform them to the declared types; the fact is
 stored range-partitioned by ``dateid`` and sorted by ``dateid, storeid`` inside each
 file, so Parquet min/max statistics let date and store filters skip files and row
@@ -11,15 +12,17 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import kpis
 from tillroll.plans.kpi_views import KPI_VIEWS
-from tillroll.schemas import STAR_SCHEMA, TableSpec
+from tillroll.schemas import STAR_SCHEMA, WAREHOUSE_TABLES, TableSpec
 from tillroll.session import run_dir
 from tillroll.sources.tables import read_table
+from tillroll.sources.versions import Change, Version, VersionedTables
 
 # Clustering of the fact table: ranges and order by date, then store. The sales key
 # ends the range key so that one busy day, or one busy store on that day, can still be
@@ -56,8 +59,14 @@ def cluster_fact(df: DataFrame) -> DataFrame:
             .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in FACT_CLUSTER_BY]))
 
 
+def prepare_rows(table: str, df: DataFrame) -> DataFrame:
+    """New rows of a warehouse table as they are stored."""
+    out = conform(df, WAREHOUSE_TABLES[table])
+    return cluster_fact(out) if table == "factsales" else out
+
+
 class Warehouse:
-    """A star-schema database in the session catalog."""
+    """A star-schema database in the session catalog, with the rows that loads set aside."""
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", database):
@@ -73,41 +82,54 @@ class Warehouse:
         wh.create()
         return wh
 
+    @property
+    def tables(self) -> VersionedTables:
+        """The stored tables and their versions."""
+        location = self.location or self.spark.catalog.getDatabase(self.database).locationUri
+        return VersionedTables(self.spark, location, WAREHOUSE_TABLES, prepare_rows)
+
     def name(self, table: str) -> str:
         return f"{self.database}.{table}"
 
     def create(self) -> None:
-        """Create the database and the four empty tables if absent."""
+        """Create the database and the empty tables if absent."""
         where = f" LOCATION '{self.location}'" if self.location else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}{where}")
-        for spec in STAR_SCHEMA.values():
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(spec.name)} ({spec.ddl()}) USING parquet")
+        self._show([t for t in STAR_SCHEMA if not self.exists(t)])
 
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.name(table))
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.table(self.name(table))
+        return self.tables.read(table)
 
     def has_rows(self, table: str) -> bool:
         return self.exists(table) and not self.read(table).isEmpty()
 
-    def _prepare(self, table: str, df: DataFrame) -> DataFrame:
-        out = conform(df, STAR_SCHEMA[table])
-        return cluster_fact(out) if table == "factsales" else out
+    def publish(self, changes: dict[str, Change], notes: dict | None = None, base: Version | None = None) -> Version:
+        """Apply changes to several tables in one step, binding columns by name. Rows may come from the
+        tables themselves. A value that does not fit its type stops the load before that step."""
+        version = self.tables.publish(changes, notes, base)
+        self._show(changes)
+        return version
+
+    def _show(self, tables: Iterable[str]) -> None:
+        stored = self.tables
+        version = stored.current()
+        for table in tables:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(table)} AS {stored.select(table, version)}")
 
     def replace(self, table: str, df: DataFrame) -> None:
-        """Replace all rows, binding columns by name. ``df`` must not read the same
-        table (stage it first)."""
-        self._prepare(table, df).write.insertInto(self.name(table), overwrite=True)
+        """Replace all rows of one table."""
+        self.publish({table: Change("replace", df)})
 
     def append(self, table: str, df: DataFrame) -> None:
-        """Add rows, binding columns by name."""
-        self._prepare(table, df).write.insertInto(self.name(table), overwrite=False)
+        """Add rows to one table."""
+        self.publish({table: Change("append", df)})
 
     def truncate(self, table: str) -> None:
-        """Delete all rows and keep the table and its schema."""
-        self.spark.sql(f"TRUNCATE TABLE {self.name(table)}")
+        """Leave a table without rows; its schema stays."""
+        self.publish({table: Change("replace")})
 
     def register_kpi_views(self) -> DataFrame:
         """Store the eight KPI views in the database, and (re)register them in this session
@@ -120,9 +142,12 @@ class Warehouse:
 
     def store_kpi_views(self) -> None:
         """Store the KPI views in the database, replacing earlier ones, where every session of
-        the catalog can read them. Other warehouses keep their own."""
+        the catalog can read them. Each view reads all its tables in the version that is current now."""
+        stored = self.tables
+        version = stored.current()
+        tables = ", ".join(f"{t} AS ({stored.select(t, version)})" for t in STAR_SCHEMA)
         for view, sql in KPI_VIEWS.items():
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(view)} AS {sql.format(db=self.database)}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(view)} AS WITH {tables} {sql}")
 
 
 def view_totals(warehouse: Warehouse) -> DataFrame:

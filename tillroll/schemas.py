@@ -75,6 +75,15 @@ FACT_SALES = TableSpec(
 
 STAR_SCHEMA = {s.name: s for s in (DIM_PRODUCT, DIM_STORE, DIM_DATE, FACT_SALES)}
 
+# Rows that a load could not hold: their table, why, their key and the whole row as JSON.
+REJECTED_ROWS = TableSpec(
+    "rejectedrows",
+    _struct(("table_name", T.StringType()), ("reason", T.StringType()), ("row_key", T.LongType()), ("content", T.StringType())),
+    key="row_key",
+)
+
+WAREHOUSE_TABLES = STAR_SCHEMA | {"rejectedrows": REJECTED_ROWS}
+
 # Raw extracts as received.
 RAW_DATASETS = ("products", "stores", "cities_lookup", "calendar", "sales_extract")
 

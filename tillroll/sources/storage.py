@@ -7,14 +7,15 @@ import os
 from pyspark.sql import SparkSession
 
 
-def _fs_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system of ``path`` and its path object."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     return bool(fs.exists(hpath))
 
 
@@ -28,7 +29,7 @@ def committed_children(spark: SparkSession, path: str) -> list[str]:
     """Sub-folders of ``path`` that hold a committed dataset."""
     if not path_exists(spark, path):
         return []
-    fs, hpath = _fs_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     out = []
     for status in fs.listStatus(hpath):
         child = status.getPath().toString()
@@ -46,7 +47,7 @@ def new_part(spark: SparkSession, path: str, whole: bool) -> str:
     """The path for the next part of the dataset at ``path``."""
     names = []
     if path_exists(spark, path):
-        fs, hpath = _fs_path(spark, path)
+        fs, hpath = hadoop_path(spark, path)
         names = [s.getPath().getName() for s in fs.listStatus(hpath)]
     numbers = [n.partition("-") for n in names]
     if not all(a.isdigit() and c in ("whole", "more") for a, _, c in numbers):
