@@ -9,7 +9,7 @@ threshold. No link between different texts is lost:
    first earlier one that it is similar to. Thousands of near copies shrink to a few groups this way.
 3. Similar sets share one of their rarest shingles. Where sets of different groups share
    some, each is compared with some sets of a larger group, which joins groups of one family.
-   This is done twice, as the groups of a large family join step by step.
+   No link depends on it; it leaves fewer pairs to the trees.
 4. Sets of groups that are still apart and share a rare shingle meet in signature trees,
    which return the pairs that may be similar. These are compared exactly, and connected
    components join all links.
@@ -34,13 +34,16 @@ from tillroll.llm.signature_tree import possible_pairs, signature
 from tillroll.session import run_dir, shared_dir
 from tillroll.sources.tables import read_table
 
-COUNTER_BITS = 18
-FAMILY_ROUNDS = 2
+COUNTER_BITS = 16
+FAMILY_ROUNDS = 1
 """How often step 3 is done. More rounds leave fewer pairs to step 4; no link depends on them."""
 
 FAMILY_TRIES = 16
 """Sets of a larger group that a set is compared with in step 3. No link depends on them either."""
 
+SPARE_PERCENT = 5
+"""Elements among the rare ones beyond those that would do for one common element."""
+
 MOST_TOGETHER = 1024
 """Sets with one smallest shingle that are compared in one block in step 2."""
 
@@ -106,7 +109,7 @@ def shingle_counts(documents: DataFrame, words: int) -> np.ndarray:
 def describe_sets(documents: DataFrame, words: int, percent: int, counts: np.ndarray) -> DataFrame:
     """Per document the number of shingles ``n``, the set's hash ``same`` and its smallest element
     ``least``. The first document of each set in a task also has the set's ``bits`` and its
-    ``rare`` shingles, one of which any similar set shares."""
+    ``rare`` shingles, cut to 48 bits, some of which any similar set shares; see :func:`likely_sets`."""
     rank = np.minimum(np.argsort(np.argsort(counts, kind="stable")) >> max(COUNTER_BITS - 16, 0), 0xFFFF).astype(np.uint64)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,8 +125,8 @@ def describe_sets(documents: DataFrame, words: int, percent: int, counts: np.nda
                 rare.append(None)
                 if new:
                     order = rank[elements >> np.uint64(64 - COUNTER_BITS)] << np.uint64(48) | elements >> np.uint64(16)
-                    count = len(elements) + percent * len(elements) // -100 + 1
-                    rare[-1] = elements[np.argpartition(order, count - 1)[:count]].view(np.int64)
+                    count = len(elements) + percent * len(elements) // -100 + SPARE_PERCENT * len(elements) // 100 + 1
+                    rare[-1] = (elements[np.argpartition(order, count - 1)[:count]] >> np.uint64(16)).view(np.int64)
                     seen.add(same[-1])
             if len(seen) > MOST_BROADCAST:
                 seen.clear()
@@ -196,6 +199,20 @@ def between_groups(rows: DataFrame) -> DataFrame:
             .where("low != high").select("shingle", "same", "leader"))
 
 
+def likely_sets(shared: DataFrame, own: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``shared`` whose sets can be similar to a set of another group.
+
+    Let ``spare`` be the rare elements that a set has beyond those needed to share one. The rare
+    elements are the first in one order of all. So two similar sets share all their common elements up
+    to the point where the first of their rare lists ends, and these are more than the ``spare`` of one of
+    the two. The smaller set has at least ``percent`` of the larger one's elements. Documents that share only a
+    passage or a licence are left out here."""
+    least = F.floor(F.floor(F.col("n") * percent / 100) * SPARE_PERCENT / 100) + 1
+    sizes = own.select("same", "n").distinct()
+    able = shared.groupBy("same").agg(F.count_distinct("shingle").alias("met")).join(sizes, "same").where(F.col("met") >= least)
+    return between_groups(shared.join(able.select("same"), "same", "left_semi"))
+
+
 def family_pairs(shared: DataFrame) -> DataFrame:
     """For each set ``a`` up to ``FAMILY_TRIES`` sets ``b`` of the group that it shares most shingles
     with, among the groups that have most sets at one of its shingles."""
@@ -272,9 +289,11 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
     sets = documents.sparkSession.read.parquet(folder)
     near = near_copies(sets, documents, words, percent).checkpoint()
     leaders = near.select(F.col("a").alias("same"), F.col("b").alias("leader")).dropDuplicates(["same"])
+    leaders = F.broadcast(leaders) if near.count() <= MOST_BROADCAST else leaders
     own = sets.where("bits IS NOT NULL")
     shared = between_groups(own.select("same", "rare").join(leaders, "same", "left").select(
-        F.explode("rare").alias("shingle"), "same", F.coalesce("leader", "same").alias("leader"))).checkpoint()
+        "same", F.coalesce("leader", "same").alias("leader"), F.explode("rare").alias("shingle"))).checkpoint()
+    shared = likely_sets(shared, own, percent).checkpoint()
     marks = (own.select("same", "n", "bits").join(shared.select("same").distinct(), "same", "left_semi")
              .dropDuplicates(["same"]).checkpoint())
     for _ in range(FAMILY_ROUNDS):
