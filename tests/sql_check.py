@@ -10,7 +10,8 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ("products", "products_batch", "stores", "cities_lookup", "calendar",
-          "sales_extract", "sales_batch")
+          "sales_extract", "sales_batch", "product_changes", "store_changes", "calendar_changes",
+          "sales_changes", "sales_intake")
 
 
 def run_sql(source_dir: str, sql: str):

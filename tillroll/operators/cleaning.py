@@ -34,7 +34,8 @@ def standardize_city(stores: DataFrame, lookup: DataFrame) -> DataFrame:
     """
     lk = lookup.select(F.col("rawcity").alias("_raw"), F.col("standardcity").alias("_std"))
     joined = stores.join(lk, stores["city"].eqNullSafe(lk["_raw"]), "left")
-    return joined.select("storeid", "storename", "region", F.col("_std").alias("city"))
+    others = [c for c in stores.columns if c != "city"]
+    return joined.select(*others, F.col("_std").alias("city"))
 
 
 def unmapped_cities(standardized: DataFrame) -> DataFrame:
@@ -56,12 +57,13 @@ def invalid_dates(calendar: DataFrame, fmt: str = DEFAULT_DATE_FORMAT) -> DataFr
 def enrich_calendar(calendar: DataFrame, fmt: str = DEFAULT_DATE_FORMAT) -> DataFrame:
     """The cleaned date dimension: parsed date, ISO week number and weekend flag.
 
-    The supplied year, quarter, month, day and weekday pass through unchecked.
+    The supplied year, quarter, month, day and weekday pass through unchecked, and so do
+    further columns.
     """
-    parsed = parse_dates(calendar, fmt)
+    parsed, named = parse_dates(calendar, fmt), ["dateid", "date", "year", "quarter", "month", "day", "weekday"]
     return parsed.select(
-        "dateid", "date", "year", "quarter", "month", "day", "weekday",
-        iso_week("date").alias("weeknumber"), is_weekend("date").alias("isweekend"))
+        *named, iso_week("date").alias("weeknumber"), is_weekend("date").alias("isweekend"),
+        *[c for c in parsed.columns if c not in named])
 
 
 def with_calendar_flags(calendar: DataFrame, fmt: str = DEFAULT_DATE_FORMAT) -> DataFrame:
