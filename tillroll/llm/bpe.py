@@ -34,7 +34,7 @@ from tillroll.sources.tables import read_table
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 """How byte-level BPE vocabularies of this kind cut text into words."""
 
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 150_000
 """Words whose ids a task keeps before it starts anew."""
 
 BLOCK_CHARS = 1_000_000

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 WORD = r"[^\x20\x09-\x0D]+"
 """A word: a run of characters other than the space and the ASCII controls 9 to 13."""
