@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from tillroll.llm.flat_text import ranges, segment_sums, text_blocks
+from tillroll.llm.flat_text import ranges, segment_sums, text_blocks, tidy
 from tillroll.sources.tables import read_table
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -217,6 +217,7 @@ def encoder(tokenizer_file: str) -> Callable[[Column], Column]:
         for texts in batches:
             ids, offsets = codec(spec).encode(texts.to_pylist())
             yield pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids))
+        codec(spec).forget()
 
     return encode
 
@@ -248,8 +249,9 @@ def round_trip(documents: DataFrame, tokenizer_file: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids, pa.int32())),
                      pa.array(codec(spec).decode(ids, offsets), pa.string())], ["doc_id", "token_ids", "decoded"])
+        codec(spec).forget()
 
-    return documents.select("doc_id", "text").mapInArrow(code, "doc_id long, token_ids array<int>, decoded string")
+    return documents.select("doc_id", "text").mapInArrow(tidy(code), "doc_id long, token_ids array<int>, decoded string")
 
 
 def token_digests_job(spark: SparkSession, source_dir: str, tokenizer_file: str | None = None) -> DataFrame:

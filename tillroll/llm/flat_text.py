@@ -7,7 +7,10 @@ bytes (one text longer than the bound forms a run of its own).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import gc
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -78,3 +81,20 @@ def whole_runs(batches: Iterator[pa.RecordBatch], key: str, most_rows: int, keep
             held = held.slice(0, 1) if keep_first else None
     if held is not None and len(held):
         yield held
+
+
+def tidy(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """A task function that gives its memory back to the system at the end. Python workers live on for
+    later tasks, and several idle ones beside a busy one could otherwise fill an executor."""
+    @wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        try:
+            yield from task(batches)
+        finally:
+            gc.collect()
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+            if trim:
+                trim(0)
+
+    return run

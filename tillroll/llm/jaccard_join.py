@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.flat_text import IS_SPACE, text_blocks, whole_runs
+from tillroll.llm.flat_text import IS_SPACE, text_blocks, tidy, whole_runs
 from tillroll.llm.signature_tree import possible_pairs, signature
 from tillroll.session import run_dir, shared_dir
 from tillroll.sources.tables import read_table
@@ -100,7 +100,7 @@ def shingle_counts(documents: DataFrame, words: int) -> np.ndarray:
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"counter": used, "n": total[used]})
 
-    table = documents.select("text").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    table = documents.select("text").mapInArrow(tidy(count), "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
     total = np.zeros(1 << COUNTER_BITS, np.int64)
     total[table["counter"].to_numpy()] = table["n"].to_numpy()
     return total
@@ -134,8 +134,7 @@ def describe_sets(documents: DataFrame, words: int, percent: int, counts: np.nda
                 [batch.column("doc_id"), *[pa.array(x, pa.int64()) for x in (n, same, least)],
                  pa.array(bits, pa.binary()), pa.array(rare, pa.list_(pa.int64()))], ["doc_id", "n", "same", "least", "bits", "rare"])
 
-    return documents.select("doc_id", "text").mapInArrow(
-        add, "doc_id long, n long, same long, least long, bits binary, rare array<long>")
+    return documents.select("doc_id", "text").mapInArrow(tidy(add), "doc_id long, n long, same long, least long, bits binary, rare array<long>")
 
 
 def set_hash(elements: np.ndarray) -> int:
@@ -189,7 +188,7 @@ def near_copies(sets: DataFrame, documents: DataFrame, words: int, percent: int)
             yield pa.RecordBatch.from_pydict({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
     return (with_texts(documents, chosen).select("least", "block", "same", "text").repartition("least", "block")
-            .sortWithinPartitions("least", "block", "same").mapInArrow(group, "a long, b long").where("a != b"))
+            .sortWithinPartitions("least", "block", "same").mapInArrow(tidy(group), "a long, b long").where("a != b"))
 
 
 def between_groups(rows: DataFrame) -> DataFrame:
@@ -236,7 +235,7 @@ def tree_pairs(shared: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"a": ends[:, 0], "b": ends[:, 1]})
 
     return (shared.join(marks, "same").repartition("shingle").sortWithinPartitions("shingle", "n", "leader")
-            .select("shingle", "same", "leader", "n", "bits").mapInArrow(pairs, "a long, b long").where("a != b").distinct())
+            .select("shingle", "same", "leader", "n", "bits").mapInArrow(tidy(pairs), "a long, b long").where("a != b").distinct())
 
 
 def possible_only(pairs: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
@@ -252,7 +251,7 @@ def possible_only(pairs: DataFrame, marks: DataFrame, percent: int) -> DataFrame
             yield batch.select(["a", "b"]).take(pa.array(np.unique(group[found])))
 
     left, right = (marks.select(F.col("same").alias(x), F.col("n").alias(f"n_{x}"), F.col("bits").alias(f"bits_{x}")) for x in "ab")
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "n_a", "n_b", "bits_a", "bits_b").mapInArrow(check, "a long, b long")
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "n_a", "n_b", "bits_a", "bits_b").mapInArrow(tidy(check), "a long, b long")
 
 
 def set_elements(pairs: DataFrame, sets: DataFrame, documents: DataFrame, words: int) -> DataFrame:
@@ -268,7 +267,7 @@ def set_elements(pairs: DataFrame, sets: DataFrame, documents: DataFrame, words:
     wanted = pairs.select(F.col("a").alias("same")).union(pairs.select("b")).distinct()
     chosen = sets.join(wanted, "same", "left_semi").groupBy("same").agg(F.min("doc_id").alias("_id")).checkpoint()
     return (with_texts(documents, chosen).select("same", "text")
-            .mapInArrow(elements, "same long, elements array<long>").dropDuplicates(["same"]))
+            .mapInArrow(tidy(elements), "same long, elements array<long>").dropDuplicates(["same"]))
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:

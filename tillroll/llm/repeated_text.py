@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from tillroll.llm.flat_text import ranges, text_blocks, whole_runs
+from tillroll.llm.flat_text import ranges, text_blocks, tidy, whole_runs
 from tillroll.llm.suffix_array import FACTOR, gram_hashes, permuted_common_prefixes, suffix_array
 from tillroll.session import shared_dir
 from tillroll.sources.tables import read_table
@@ -106,7 +106,7 @@ def document_units(documents: DataFrame, span: int) -> DataFrame:
                      pa.array(above[row + first] + skipped + start - offsets[row]), pa.array(n.astype(np.int32))],
                     ["gram", "unit", "doc_id", "place", "n"])
 
-    return documents.mapInArrow(cut, UNIT)
+    return documents.mapInArrow(tidy(cut), UNIT)
 
 
 def whole_repeats(found: DataFrame) -> DataFrame:
@@ -135,7 +135,7 @@ def whole_repeats(found: DataFrame) -> DataFrame:
                 held, sent = table.take(pa.array(last)).combine_chunks().to_batches()[0], (open_ | done)[last]
 
     return (found.repartition("gram").sortWithinPartitions("gram", "unit", "doc_id", "place")
-            .mapInArrow(judge, "gram long, doc_id long, place long, n int"))
+            .mapInArrow(tidy(judge), "gram long, doc_id long, place long, n int"))
 
 
 def by_document(rows: DataFrame, documents: DataFrame, columns: list[str]) -> DataFrame:
@@ -186,7 +186,7 @@ def unit_texts(open_units: DataFrame, documents: DataFrame, span: int) -> DataFr
     # Documents without open units are left out in cut(): a filter here would change how the texts
     # are read, and Spark could not use their shuffle again where the repeats are cut out.
     return (by_document(open_units, documents, ["gram", "place", "n", "common"])
-            .select("doc_id", "text", "found").mapInArrow(cut, "gram long, doc_id long, place long, part binary"))
+            .select("doc_id", "text", "found").mapInArrow(tidy(cut), "gram long, doc_id long, place long, part binary"))
 
 
 def repeats_in(table: pa.Table, span: int) -> pa.RecordBatch:
@@ -230,7 +230,7 @@ def partial_repeats(texts: DataFrame, span: int) -> DataFrame:
             for first, last in zip([0, *ends[:-1]], ends, strict=True):
                 yield repeats_in(table.slice(first, last - first), span)
 
-    return texts.repartition("gram").sortWithinPartitions("gram", "doc_id", "place").mapInArrow(sort, REPEAT)
+    return texts.repartition("gram").sortWithinPartitions("gram", "doc_id", "place").mapInArrow(tidy(sort), REPEAT)
 
 
 def cut_repeats(documents: DataFrame, span: int = 100) -> DataFrame:
@@ -265,8 +265,7 @@ def cut_repeats(documents: DataFrame, span: int = 100) -> DataFrame:
                  pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(kept, pa.binary())],
                 ["doc_id", "n_bytes", "spans", "kept"])
 
-    return by_document(repeats, documents, ["place", "n"]).select("doc_id", "text", "found").mapInArrow(
-        cut, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
+    return by_document(repeats, documents, ["place", "n"]).select("doc_id", "text", "found").mapInArrow(tidy(cut), "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
 
 
 def repeated_text_job(spark: SparkSession, source_dir: str) -> DataFrame:
