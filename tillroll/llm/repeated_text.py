@@ -24,9 +24,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
 
 from tillroll.llm.flat_text import ranges, text_blocks, tidy, whole_runs
 from tillroll.llm.suffix_array import FACTOR, gram_hashes, permuted_common_prefixes, suffix_array
@@ -233,9 +232,9 @@ def partial_repeats(texts: DataFrame, span: int) -> DataFrame:
     return texts.repartition("gram").sortWithinPartitions("gram", "doc_id", "place").mapInArrow(tidy(sort), REPEAT)
 
 
-def cut_repeats(documents: DataFrame, span: int = 100) -> DataFrame:
+def cut_repeats(documents: DataFrame, span: int = 100, as_text: bool = False) -> DataFrame:
     """``doc_id``, ``n_bytes``, the removed ``spans`` (start and end byte) and the ``kept`` bytes of
-    each document."""
+    each document; with ``as_text`` these as text, without the bytes of characters that were cut apart."""
     documents = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn(
         "above", F.shiftleft(F.pmod(F.xxhash64("text"), F.lit(1 << 20)), PLACE_BITS))
     first = whole_repeats(document_units(documents, span)).checkpoint()
@@ -259,13 +258,14 @@ def cut_repeats(documents: DataFrame, span: int = 100) -> DataFrame:
                     edges = list(zip(turns[::2].tolist(), turns[1::2].tolist(), strict=True))
                 size.append(len(text))
                 spans.append([{"start": a, "end": b} for a, b in edges])
-                kept.append(b"".join(text[a:b] for a, b in zip([0, *[b for _, b in edges]], [*[a for a, _ in edges], len(text)], strict=True)))
+                left = b"".join(text[a:b] for a, b in zip([0, *[b for _, b in edges]], [*[a for a, _ in edges], len(text)], strict=True))
+                kept.append(left.decode("utf-8", "ignore") if as_text else left)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(size, pa.int64()),
-                 pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(kept, pa.binary())],
+                 pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(kept, pa.string() if as_text else pa.binary())],
                 ["doc_id", "n_bytes", "spans", "kept"])
 
-    return by_document(repeats, documents, ["place", "n"]).select("doc_id", "text", "found").mapInArrow(tidy(cut), "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
+    return by_document(repeats, documents, ["place", "n"]).select("doc_id", "text", "found").mapInArrow(tidy(cut), f"doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept {'string' if as_text else 'binary'}")
 
 
 def repeated_text_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -276,12 +276,3 @@ def repeated_text_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return cut_repeats(read_table(spark, source_dir, "documents")).select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"))
-
-
-def as_text(kept: str) -> Column:
-    """The ``kept`` bytes as text, without the bytes of characters that were cut apart."""
-    @arrow_udf("string")
-    def decode(rows: pa.Array) -> pa.Array:
-        return pa.array([b.decode("utf-8", "ignore") for b in rows.to_pylist()], pa.string())
-
-    return decode(kept)
