@@ -52,8 +52,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut every passage of 100 bytes or more that an earlier document has. A character of
     which only a part was cut goes too, and documents of which nothing is left go."""
     keyed = with_keys(docs)
-    left = (repeated_text.cut_repeats(keyed.select(F.col("_key").alias("doc_id"), "text"))
-            .select(F.col("doc_id").alias("_key"), repeated_text.as_text("kept").alias("text")))
+    left = (repeated_text.cut_repeats(keyed.select(F.col("_key").alias("doc_id"), "text"), as_text=True)
+            .select(F.col("doc_id").alias("_key"), F.col("kept").alias("text")))
     return (keyed.drop("text").join(left, "_key")
             .where(F.length("text") > 0).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
 
