@@ -2,6 +2,7 @@ import base64
 import gzip
 import hashlib
 import io
+import time
 
 import numpy as np
 import pytest
@@ -47,6 +48,41 @@ def test_an_article_is_kept_whatever_is_around_it(before, after, tag):
     assert page.text(html_text.DEFAULT_WEIGHTS) == "Related work\nMany words of a long text stand here."
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+@pytest.mark.parametrize("name", ["comments", "sidebar", "footer"])
+def test_parts_beside_a_short_text_are_left_out_however_long(tag, name):
+    part = f'<div class="{name}">' + "<p>A reader says many words here.</p>" * 40 + "</div>"
+    for page in (f"<body><{tag}><p>A short text of some words.</p></{tag}>{part}</body>",
+                 f"<body><{tag}><p>A short text of some words.</p>{part}</{tag}></body>"):
+        assert html_text.Page(page).text(html_text.DEFAULT_WEIGHTS) == "A short text of some words."
+
+
+def test_pages_of_comments_alone_have_no_text():
+    assert html_text.Page('<div class="comments"><p>A reader says many words here.</p></div>').text(html_text.DEFAULT_WEIGHTS) == ""
+
+
+@pytest.mark.parametrize("unit", ["<div>", '<p title=">word ', "<p '>x' ", "<p ", "<div></td>", "<form>", '<div class="sidebar">', "<!-- <b"])
+def test_time_grows_with_the_length_of_broken_pages(unit):
+    def seconds(times):
+        start = time.process_time()
+        html_text.Page(unit * times + "some words" + "</div></form>" * times).text(html_text.DEFAULT_WEIGHTS)
+        return time.process_time() - start
+
+    seconds(100)
+    assert seconds(16_000) < 8 * seconds(4_000) + 0.5
+
+
+def test_best_region_equals_a_search_of_all_regions():
+    rng = np.random.default_rng(6)
+    for _ in range(200):
+        parts = rng.choice(["<p>", "</p>", "<div>", "</div>", "<br>", "word ", "two words ", "<a>link</a>"], rng.integers(1, 25))
+        page = html_text.Page("".join(parts))
+        weights = dict(zip(("word", "linked word", "p", "div", "br", "a"), rng.integers(1, 5, 2).tolist() + rng.integers(-6, 0, 4).tolist(), strict=True))
+        score = [weights[kind] * (len(text.split()) if text else 1) for kind, text, _ in page.items]
+        first, last = page.best_region(weights)
+        assert sum(score[first:last]) == max([0] + [sum(score[a:b]) for a in range(len(score)) for b in range(a, len(score) + 1)])
+
+
 def test_long_comments_beside_an_article_are_left_out():
     comments = '<div id="comments"><article class="comment-body">' + "a reader says " * 50 + "</article></div>"
     page = html_text.Page(f"<main><article><p>A short text of some words.</p></article>{comments}</main>")

@@ -6,12 +6,14 @@ weights learned from pages that mark their article themselves (``<article>`` or
 article, or else of the smallest section, around that region is returned, block by block. Parts that
 never belong to an article (menus, forms, adverts, reader comments and the like, told by
 their tag or class names) are left out before the scan, so that an advert in the middle
-does not split the article. A part that holds an article, or most words of a page without
-another article, is never left out, as some pages are one form as a whole.
+does not split the article. A part that holds an article is never left out. If next to no
+words stand outside such parts, as on pages that are one form as a whole, the largest part
+is kept and searched in the same way, but never one of reader comments or adverts.
 
 Edge cases: a null or empty page, and one without words, has an empty text; unclosed tags
 are tolerated, and an unclosed part is not left out; a ``<`` that starts no tag is text;
-equal pages get equal texts; of equally good regions the first wins.
+equal pages get equal texts; of equally good regions the first wins; a very long page is read
+whole, in time that grows with its length; other columns play no part.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ import re
 from bisect import bisect
 from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,9 +34,12 @@ from tillroll.sources.tables import read_table
 
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
-    |<(script|style|textarea|title|template|noscript|iframe|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)
-    |<(/?)([a-z][a-z0-9:-]*)((?:[^>"']++|"[^"]*"|'[^']*')*+|[^>]*)>
-    |<[!?/][^>]*>""", re.S | re.I | re.X)
+    |<(script|style|textarea|title|template|noscript|iframe|svg)\b[^>]{0,100000}>.*?(?:</\1\s*>|\Z)
+    |<(/?)([a-z][a-z0-9:-]*)
+     ((?:[^<>"']++|"[^"<>]*+(?:[<>][^"<>]*+){0,200}"|'[^'<>]*+(?:[<>][^'<>]*+){0,200}'){0,1000}+|[^>]{0,100000})>
+    |<[!?/][^>]{0,100000}>""", re.S | re.I | re.X)
+"""Comments, elements without text of their own, and tags. A loose quote would make a tag run on to
+the end of the page; the limits on what is quoted let such a tag end at its first ``>``."""
 
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q "
                    "rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
@@ -48,6 +54,13 @@ LEFT_OUT_NAMES = frozenset(
     "notice notices pagination popup promo promoted promotion recommended related replies reply share sharing sidebar "
     "signup skip social sponsor sponsored subscribe toolbar widget widgets".split())
 """Class, id and role names that mark what is not the article."""
+FOREIGN_NAMES = frozenset(
+    "ad ads advert adverts advertisement advertising comment comments discussion disqus promo promoted promotion "
+    "replies reply sponsor sponsored".split())
+"""Those of parts that readers or advertisers wrote. The others can also stand for a place that
+holds the article."""
+LEAST_WORDS = 5
+"""With fewer words outside all parts that are left out, the article must be in one of them."""
 PAGE_HEADER_NAMES = frozenset(("header", "masthead", "topbar"))
 """The same, for parts that are the article's own title inside an article."""
 PLACE_NAMES = frozenset(
@@ -68,6 +81,7 @@ DEFAULT_TAG = -2.0
 TRAINING_PAGES = 5000
 
 
+@lru_cache(maxsize=10_000)
 def _not_article(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in LEFT_OUT or tag == "header" and not in_article:
         return True
@@ -77,6 +91,7 @@ def _not_article(tag: str, attributes: str, in_article: bool) -> bool:
         HIDDEN.search(attributes))
 
 
+@lru_cache(maxsize=10_000)
 def _named(tag: str, attributes: str, wanted: frozenset[str]) -> bool:
     """Whether a whole name in the attributes is one of ``wanted``, alone or with words for places."""
     for attribute, value in ATTRIBUTE.findall(attributes):
@@ -109,18 +124,58 @@ def _extents(source: str, tokens: list[re.Match]) -> tuple[dict[int, int], list[
     return closed, articles, words
 
 
+def _own_articles(tokens: list[re.Match], closed: dict[int, int], articles: list[int]) -> list[int]:
+    """The articles outside comments and adverts; all of them if there is none outside."""
+    own, end = [], -1
+    for i, token in enumerate(tokens if articles else ()):
+        if i > end and i in closed and token[4] and _named(token[3].lower(), token[4], FOREIGN_NAMES):
+            end = closed[i]
+        elif i > end and articles[bisect(articles, i) - 1] == i:
+            own.append(i)
+    return own or articles
+
+
+def _wrappers(tokens: list[re.Match], closed: dict[int, int], articles: list[int], words: list[int]) -> set[int]:
+    """Parts that are kept whatever their names, because next to no words stand beside them: in
+    the page, or in each article if it has some. Every token is looked at once for each article."""
+    kept, spans = set(), []
+    for start in articles:
+        if not spans or start >= spans[-1][1]:
+            spans.append((start + 1, closed.get(start, len(tokens))))
+    for first, last in spans or [(0, len(tokens))]:
+        while True:
+            parts, i, beside = [], first, words[last] - (words[first - 1] if first else 0)
+            while i < last:
+                if i in closed and _not_article(tokens[i][3].lower(), tokens[i][4], bool(articles)):
+                    parts.append((words[closed[i]] - words[i], -i))
+                    beside -= parts[-1][0]
+                    i = closed[i]
+                i += 1
+            parts = [(n, i) for n, i in parts if n and not _named(tokens[-i][3].lower(), tokens[-i][4], FOREIGN_NAMES)]
+            if beside >= LEAST_WORDS or not parts:
+                break
+            largest = -max(parts)[1]
+            kept.add(largest)
+            first, last = largest + 1, closed[largest]
+    return kept
+
+
 class Page:
     """The words and tags of one page, without the parts that are never its article.
 
     ``items`` holds tags as (name, "", section) and runs of text as ("word" or "linked word",
-    text, section). ``sections`` holds each section's (tag, parent)."""
+    text, section). ``sections`` holds each section's (tag, parent), and ``marked`` whether it is
+    an article or within one."""
 
     def __init__(self, source: str):
         self.items: list[tuple[str, str, int]] = []
         self.sections: list[tuple[str, int]] = [("page", 0)]
+        self.marked = [False]
         tokens = list(TOKEN.finditer(source))
         closed, articles, words = _extents(source, tokens)
-        first_end = min((closed[a] for a in articles if a in closed), default=len(tokens))
+        articles = _own_articles(tokens, closed, articles)
+        wrappers = _wrappers(tokens, closed, articles, words)
+        opened: Counter[str] = Counter()
         section, links, end, skipped = 0, 0, 0, -1
         for i, token in enumerate(tokens):
             if i > skipped and token.start() > end:
@@ -133,22 +188,20 @@ class Page:
                 if i == skipped:
                     self.items.append((tag, "", section))
                 continue
-            if i in closed and _not_article(tag, token[4], self.in_article(section)):
-                last = closed[i]
-                held = bisect(articles, i) < bisect(articles, last)
-                apart = first_end < i or bool(articles) and articles[-1] > last
-                if not held and (apart or 2 * (words[last] - words[i]) <= words[-1]):
-                    skipped = last
+            if i in closed and i not in wrappers and _not_article(tag, token[4], self.marked[section]):
+                if bisect(articles, i) == bisect(articles, closed[i]):
+                    skipped = closed[i]
                     continue
             if tag in SECTIONS:
                 if not closing:
                     self.sections.append((tag, section))
+                    self.marked.append(self.marked[section] or tag in ("article", "main"))
                     section = len(self.sections) - 1
-                else:
-                    at = section
-                    while at and self.sections[at][0] != tag:
-                        at = self.sections[at][1]
-                    section = self.sections[at][1] if at else section
+                    opened[tag] += 1
+                while closing and opened[tag]:
+                    ended, section = self.sections[section]
+                    opened[ended] -= 1
+                    closing = ended != tag
             elif tag == "a":
                 links = 0 if closing else 1
             self.items.append((tag, "", section))
@@ -162,9 +215,6 @@ class Page:
             out.append(self.sections[out[-1]][1])
         return out
 
-    def in_article(self, section: int) -> bool:
-        return any(self.sections[s][0] in ("article", "main") for s in self.around(section))
-
     def best_region(self, weights: dict[str, float]) -> tuple[int, int]:
         """First item of the region with the highest sum of weights, and the one after its last."""
         best, region, total, start = 0.0, (0, 0), 0.0, 0
@@ -189,7 +239,10 @@ class Page:
                 first -= 1
             kept = self.items[first:last]
         else:
-            kept = [item for item in self.items if article in self.around(item[2])]
+            within = [False]
+            for s, (_, parent) in enumerate(self.sections[1:], 1):
+                within.append(s == article or within[parent])
+            kept = [item for item in self.items if within[item[2]]]
         blocks, block = [], []
         for kind, text, _ in [*kept, ("end", "", 0)]:
             if text:
@@ -210,9 +263,8 @@ def token_counts(pages: DataFrame) -> DataFrame:
         for batch in batches:
             for source in batch.column("html").to_pylist():
                 page = Page(source)
-                marked = [page.in_article(s) for s in range(len(page.sections))]
-                for kind, text, section in page.items if any(marked) else ():
-                    (inside if marked[section] else outside)[kind] += len(text.split()) if text else 1
+                for kind, text, section in page.items if any(page.marked) else ():
+                    (inside if page.marked[section] else outside)[kind] += len(text.split()) if text else 1
         kinds = sorted(inside | outside)
         yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.string())] + [
             pa.array([n[k] for k in kinds], pa.int64()) for n in (inside, outside)], ["kind", "inside", "outside"])
