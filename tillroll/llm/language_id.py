@@ -6,7 +6,7 @@ whose codeword has the least weighted loss against the predicted bits, so single
 bits do not change the answer. If another codeword is almost as near, the text is
 flagged as ambiguous.
 
-The classifiers are fitted on a bounded sample: about ``per_language`` labelled texts of
+The classifiers are fitted on a bounded sample: about ``per_language`` different texts of
 each language, drawn by a hash of the text over all labelled rows. Every text is judged as a whole.
 
 Edge cases: a null text and a text without a letter are ``und`` with score 0; rows without
@@ -113,14 +113,15 @@ class LanguageModel:
 
 
 def fit(labelled: DataFrame, per_language: int = 2000) -> LanguageModel | None:
-    """Fit on about ``per_language`` rows of each value of ``lang``; None without rows."""
+    """Fit on about ``per_language`` different texts of each value of ``lang``, or on all if it has
+    fewer; None without rows. Copies of a text count once, so they can't crowd out a language."""
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
-    sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    sizes = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("n")).collect()}
     if not sizes:
         return None
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, per_language / n)])
-    rows = (bucket_counts(labelled.where(draw < share[F.col("lang")]))
+    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, per_language / max(n, 1))])
+    rows = (bucket_counts(labelled.where(draw < share[F.col("lang")]).distinct())
             .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow())
     languages = sorted(set(rows["lang"].to_pylist()))
     if not languages:
