@@ -1,5 +1,6 @@
 import hashlib
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -48,6 +49,15 @@ def test_texts_without_letters_have_no_language(documents, nothing):
     assert language_id.fit(nothing) is None
 
 
+def test_many_copies_of_one_text_do_not_hide_a_language(spark):
+    """Invented sentences; one of the two languages is a single text with many copies."""
+    rows = [("fr", "le chat de la voisine dort sous la table")] * 500 + [("en", f"the dog number {i} runs in the garden") for i in range(60)]
+    for copies in range(5):  # whether a text is drawn depends on its hash
+        named = [(lang, f"{text} {'la' * copies}") for lang, text in rows]
+        model = language_id.fit(spark.createDataFrame(named, "lang string, text string"), per_language=20)
+        assert model.languages == ["en", "fr"]
+
+
 def test_codewords_differ_in_many_bits():
     code = language_id.codewords(30)
     assert min((a != b).sum() for i, a in enumerate(code) for b in code[:i]) >= 10
@@ -137,9 +147,27 @@ def test_hypergeometric_quantiles(spark):
 
 
 def test_mixed_documents_keep_their_columns(documents):
-    mixed = mixing.mixed_documents(documents.drop("size"))
-    assert mixed.columns == documents.drop("size").columns
-    assert mixed.where("text IS NULL").count() == 0 < mixed.count()
+    given = documents.withColumn("size", F.lit("large")).withColumn("target", F.lit("t")).withColumn("pieces", F.lit(1))
+    mixed = mixing.mixed_documents(given)
+    assert mixed.columns == given.columns
+    assert mixed.where("text IS NULL OR size <> 'large' OR target <> 't' OR pieces <> 1").count() == 0 < mixed.count()
+
+
+def test_mixed_documents_come_in_the_order_they_are_dealt_in(spark):
+    shared_dir(spark)
+    rows = [(i, f"text {i} " + "word " * (i % 7), "ab"[i % 3 == 0]) for i in range(400)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    options = {"block_words": 16, "levels": 2}
+    sized = documents.select("doc_id", "source", mixing.word_count().alias("size"))
+    place = {}
+    for r in mixing.mix(sized, **options).collect():
+        for p in r.pieces:
+            place.setdefault((r.doc_id, p["pass"]), (p.shard, p.order_key))
+    times = Counter(doc for doc, _ in place)
+    got = [r.doc_id for r in mixing.mixed_documents(documents, **options).collect()]
+    assert Counter(got) == times and len({shard for shard, _ in place.values()}) == 4
+    once = [place[doc, 0] for doc in got if times[doc] == 1]
+    assert once == sorted(once) and got != sorted(got)
 
 
 def test_fingerprints_of_equal_and_similar_texts(spark, documents):

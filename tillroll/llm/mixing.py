@@ -177,15 +177,22 @@ def mix(documents: DataFrame, block_words: int = 1024, levels: int = 4, seed: in
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     """The texts that the mix takes, with the columns of ``documents``: one row for each
     time a document is taken. Only a source's last document can be cut short; its words
-    are then joined by single spaces."""
-    mixed = mix(documents.withColumn("size", word_count()), **options)
+    are then joined by single spaces.
+
+    A document goes to the shard that its first word is dealt to. The rows come shard after
+    shard, each in random order; a large shard takes several partitions. Columns may have any
+    names, also those that ``mix`` adds."""
+    mixed = mix(documents.select("doc_id", "source", word_count().alias("size"), F.struct("*").alias("row")), **options)
     passes = F.array_distinct(F.transform("pieces", lambda p: p["pass"]))
-    rows = mixed.withColumn("_pass", F.explode(passes))
-    words = F.aggregate(F.filter("pieces", lambda p: p["pass"] == F.col("_pass")), F.lit(0).cast("long"),
-                        lambda a, p: a + p["words"])
-    cut = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1), words.cast("int")), " ")
-    text = F.when(words == F.col("size"), F.col("text")).otherwise(cut)
-    return rows.withColumn("text", text).select(documents.columns)
+    rows = mixed.withColumn("pass", F.explode(passes)).withColumn(
+        "parts", F.filter("pieces", lambda p: p["pass"] == F.col("pass")))
+    words = F.aggregate("parts", F.lit(0).cast("long"), lambda a, p: a + p["words"])
+    cut = F.array_join(F.slice(F.regexp_extract_all("row.text", F.lit(WORD), F.lit(0)), F.lit(1), words.cast("int")), " ")
+    text = F.when(words == F.col("size"), F.col("row.text")).otherwise(cut)
+    order = ["shard", "order_key", "shuffled"]
+    dealt = rows.select(F.col("parts")[0]["shard"].alias("shard"), F.col("parts")[0]["order_key"].alias("order_key"),
+                        F.xxhash64("doc_id", "pass").alias("shuffled"), F.col("row").withField("text", text).alias("row"))
+    return dealt.repartitionByRange(*order).sortWithinPartitions(*order).select("row.*")
 
 
 def source_mix_job(spark: SparkSession, source_dir: str) -> DataFrame:
