@@ -1,5 +1,9 @@
+import os
+
+from tokenizers import Tokenizer
+
 import corpus_pipeline
-from tests.llm.rows import SCHEMA
+from tests.llm.rows import SCHEMA, corpus
 from tillroll.session import shared_dir
 
 # Made-up documents without an id, with an id of their own, and with one that others have too.
@@ -14,7 +18,7 @@ def documents(spark, lang=None):
 
 
 def test_different_texts_stay_whatever_their_ids(spark):
-    kept = corpus_pipeline.keep_one_of_similar(spark, documents(spark), "").localCheckpoint()
+    kept = corpus_pipeline.keep_one_of_similar(spark, documents(spark), "").checkpoint()
     wanted = sorted(zip(map(str, IDS), TEXTS, strict=True))
     assert sorted((str(r.doc_id), r.text) for r in kept.collect()) == wanted
     cut = corpus_pipeline.cut_repeated_passages(spark, kept, "")
@@ -28,3 +32,14 @@ def test_documents_stay_where_no_language_is_known(spark):
     assert sorted(kept.collect(), key=str) == sorted(docs.collect(), key=str)
     named = corpus_pipeline.keep_known_languages(spark, documents(spark, "en").union(silent), "")
     assert [r.lang for r in named.collect()] == ["en"] * docs.count()
+
+
+def test_the_whole_pipeline(spark, tmp_path):
+    shared_dir(spark)
+    spark.createDataFrame(corpus(), SCHEMA).coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = {i: text or "" for i, text, *_ in corpus()}
+    assert len({r.doc_id for r in rows}) > 10
+    # Cut passages may leave parts of words, so only characters are compared.
+    assert all(set(library.decode(r.token_ids, skip_special_tokens=False)) <= {" ", *texts[r.doc_id]} for r in rows)
