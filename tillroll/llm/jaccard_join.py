@@ -224,6 +224,15 @@ def family_pairs(shared: DataFrame) -> DataFrame:
             .select(F.col("same").alias("a"), F.explode("others").alias("b")))
 
 
+def one_for_equal_groups(shared: DataFrame) -> DataFrame:
+    """``shared`` with one shingle for all that the same sets have, such as those of a quoted passage.
+
+    Shingles are renamed to a hash of their sets. Should two names be equal by chance, their sets meet
+    in one group, so no pair is lost."""
+    members = F.sum(F.xxhash64("same").cast("decimal(38,0)")).over(Window.partitionBy("shingle"))
+    return shared.select(F.xxhash64(members).alias("shingle"), "same", "leader").distinct()
+
+
 def tree_pairs(shared: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a``, ``b`` of sets of different leaders that share a rare shingle and may be similar."""
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -300,8 +309,8 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
         near = near.union(similar_pairs(stars, sets, documents, words, percent)).checkpoint()
         groups = connected_components(near).select(F.col("id").alias("same"), "component_id")
         shared = between_groups(shared.join(groups, "same", "left").select(
-            "shingle", "same", F.coalesce("component_id", "leader").alias("leader"))).checkpoint()
-    pairs = tree_pairs(shared, marks, percent)
+            "shingle", "same", F.coalesce("component_id", "leader").alias("leader")))
+    pairs = tree_pairs(one_for_equal_groups(shared), marks, percent)
     components = connected_components(near.union(similar_pairs(pairs, sets, documents, words, percent)))
     placed = (sets.select("doc_id", "n", "same").join(components, F.col("same") == F.col("id"), "left")
               .select("doc_id", "n", F.when(F.col("n") > 0, F.coalesce("component_id", "same")).alias("component")))
