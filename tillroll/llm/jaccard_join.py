@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
@@ -280,13 +280,21 @@ def set_elements(pairs: DataFrame, sets: DataFrame, documents: DataFrame, words:
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs whose sets are similar, compared exactly."""
+    """The pairs whose sets are similar, compared exactly.
+
+    Most are not, and 16 bits of each element show it: elements that differ in them are different. Only
+    the other pairs meet with whole elements."""
     pairs = pairs.checkpoint()
     elements = set_elements(pairs, sets, documents, words)
-    left, right = (elements.select(F.col("same").alias(x), F.col("elements").alias(f"of_{x}")) for x in "ab")
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    return (pairs.join(left, "a").join(right, "b")
-            .where(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"))
+    brief = F.transform("elements", lambda x: (x.bitwiseAND(0xFFFF) - 0x8000).cast("short"))
+
+    def alike(pairs: DataFrame, parts: Column, common: Column) -> DataFrame:
+        left, right = (elements.select(F.col("same").alias(x), parts.alias(f"of_{x}")) for x in "ab")
+        return (pairs.join(left, "a").join(right, "b")
+                .where(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"))
+
+    possible = alike(pairs, brief, F.size("of_a") - F.size(F.array_except("of_a", "of_b")))
+    return alike(possible, F.col("elements"), F.size(F.array_intersect("of_a", "of_b")))
 
 
 def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
