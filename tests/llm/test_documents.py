@@ -210,3 +210,10 @@ def test_repeats_in_texts_longer_than_a_window(spark, monkeypatch):
         spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
     # Document 1 has the last part of document 2 in two halves, before and after the passage.
     assert got == {1: [], 2: [(1, 901), (902, 2102)], 3: [], 4: [(0, 100)]}
+
+
+def test_shingles_of_the_same_sets_become_one_group(spark):
+    rows = [(s, x, x) for s, sets in {1: (7, 8), 2: (7, 8), 3: (7, 8, 9), 4: (8, 9), 5: (7, 8)}.items() for x in sets]
+    groups = jaccard_join.one_for_equal_groups(spark.createDataFrame(rows, "shingle long, same long, leader long"))
+    found = groups.groupBy("shingle").agg(F.sort_array(F.collect_list("same")).alias("sets")).collect()
+    assert sorted(r.sets for r in found) == [[7, 8], [7, 8, 9], [8, 9]]
