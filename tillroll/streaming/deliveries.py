@@ -28,7 +28,7 @@ from tillroll.operators.incremental import (
 from tillroll.schemas import MONEY, SALES_COLUMNS
 from tillroll.session import run_dir, shared_dir
 from tillroll.sources.storage import committed_children, path_exists
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import read_table, table_pattern
 
 SALES_BATCH_SCHEMA = T.StructType([
     T.StructField("salesid", T.LongType()), T.StructField("dateid", T.StringType()),
@@ -234,7 +234,7 @@ def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def _deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_deliveries(spark, source_dir, file_glob="sales_batch.parquet")
+    return read_deliveries(spark, table_pattern(source_dir, "sales_batch"), max_files_per_trigger=None)
 
 
 def sales_batch_stream_load_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from tillroll.operators.cleaning_sql import STRIP_WS
 from tillroll.operators.quality import missing_references
 from tillroll.schemas import FACT_SALES, SALES_COLUMNS, TableSpec
 from tillroll.session import run_dir, shared_dir
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import read_table, table_pattern
 from tillroll.sources.versions import Change, VersionedTables
 
 INTAKE_SCHEMA = T.StructType([
@@ -74,7 +74,7 @@ def stream_intake_quarantine_job(spark: SparkSession, source_dir: str) -> DataFr
     """Stream the intake into a new fact and return the lines set aside, one row per reason."""
     shared_dir(spark)
     intake = SalesIntake(spark, run_dir(spark, "sales-intake"))
-    intake.run(read_intake(spark, source_dir, "sales_intake.parquet"),
+    intake.run(read_intake(spark, table_pattern(source_dir, "sales_intake"), files_at_once=1000),
                *[read_table(spark, source_dir, t) for t in ("calendar", "products", "stores")])
     return intake.tables.read("quarantine")
 
