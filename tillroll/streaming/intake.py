@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from tillroll.functions.dates import with_dateid_as_long
 from tillroll.operators.cleaning_sql import STRIP_WS
+from tillroll.operators.common import stored_keys
 from tillroll.operators.quality import missing_references
 from tillroll.schemas import FACT_SALES, SALES_COLUMNS, TableSpec
 from tillroll.session import run_dir, shared_dir
@@ -31,7 +32,7 @@ def with_reasons(lines: DataFrame, calendar: DataFrame, products: DataFrame, sto
     typed = with_dateid_as_long(lines.withColumn("day", F.col("dateid")), "day", "valid")
     masters = {"day": calendar.select(F.col("dateid").alias("day")), "productid": products, "storeid": stores}
     names = {"day": "unknown date", "productid": "unknown product", "storeid": "unknown store"}
-    missing = missing_references(typed, masters).checkpoint()
+    missing = stored_keys(missing_references(typed, masters))
     for column, reason in names.items():
         unknown = missing.where(F.col("column_name") == column).select(F.col("key_value").alias(column), F.lit(reason).alias(f"no_{column}"))
         typed = typed.join(unknown, column, "left")
