@@ -1,4 +1,5 @@
 import math
+import re
 
 import numpy as np
 import pytest
@@ -61,3 +62,12 @@ def test_histogram_constant_column_and_edges(spark):
     assert len(rows) == 30 and sum(r.n for r in rows) == 2
     assert rows[0].bin_start == pytest.approx(2.5) and rows[-1].bin_end == pytest.approx(3.5)
     assert [r.bin for r in rows if r.n] == [16]
+
+
+def test_repeats_are_counted_after_rows_are_dealt(spark):
+    rows = spark.createDataFrame([(1, None), (1, None), (None, "a"), (None, "a"), (None, "a"), (2, "a")], "k bigint, t string")
+    counted = profiling.duplicate_count(rows)
+    assert counted.collect()[0].n_duplicates == 3
+    # From the source upwards, the first step that moves rows comes before the first that groups them.
+    steps = re.findall("HashAggregate|Exchange", counted._jdf.queryExecution().sparkPlan().toString())
+    assert steps[-1] == "Exchange"

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.text import strip_ws
+from tillroll.operators.common import dealt
 from tillroll.schemas import RAW_DATASETS
 from tillroll.sources.tables import read_table
 
@@ -89,8 +90,8 @@ def profile_hidden_nulls(datasets: Mapping[str, DataFrame]) -> DataFrame:
 
 def duplicate_count(df: DataFrame) -> DataFrame:
     """Rows minus distinct rows (nulls equal), as a one-row frame ``n_duplicates``.
-    Copies collapse in the map-side partial aggregation."""
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
+    Only the row counts of each task are gathered."""
+    per_row = dealt(df, *df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
     return per_row.agg(F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).cast("bigint").alias("n_duplicates"))
 
 
@@ -123,7 +124,7 @@ def quality_scorecard(datasets: Mapping[str, DataFrame]) -> DataFrame:
     """One line per dataset: rows, exact repeats, rows whose first column is null or
     shared, missing values and hidden missing values over all columns.
 
-    Each dataset is grouped once by all its columns (copies collapse map-side); every
+    Each dataset is grouped once by all its columns; every
     figure then comes from those distinct rows and their counts, and Spark reuses the
     one shuffle for the key check.
     """
@@ -131,7 +132,7 @@ def quality_scorecard(datasets: Mapping[str, DataFrame]) -> DataFrame:
     for name, df in datasets.items():
         null_total = sum((F.when(_null_flag(df, c), 1).otherwise(0) for c in df.columns), F.lit(0))
         hidden_total = sum((F.when(_hidden_flag(df, c), 1).otherwise(0) for c in df.columns), F.lit(0))
-        per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
+        per_row = dealt(df, *df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
         counts = per_row.agg(F.sum("_c").cast("bigint").alias("n_rows"),
                              F.sum(F.col("_c") - 1).cast("bigint").alias("n_duplicates"),
                              F.sum(F.col("_c") * null_total).cast("bigint").alias("n_null"),
