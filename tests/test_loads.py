@@ -2,6 +2,7 @@
 tests): full load, KPI views over the warehouse, incremental load and its rerun."""
 
 import os
+import re
 import uuid
 from decimal import Decimal as D
 
@@ -157,3 +158,11 @@ def test_new_warehouse_has_the_declared_columns(spark, sf001, odd):
         sales = spark.read.parquet(os.path.join(folder, "sales_extract.parquet")).distinct()
         assert held == {"productid": products.where("productid IS NOT NULL").count(),
                         "salesid": sales.where("salesid IS NOT NULL").count()}
+
+
+def test_keys_are_counted_after_they_are_dealt(spark):
+    rows = spark.createDataFrame([(1,), (1,), (2,), (None,)], "salesid bigint")
+    counted = etl._key_violations(rows, "salesid")
+    assert counted.collect()[0].key_violations == 3
+    steps = re.findall("HashAggregate|Exchange", counted._jdf.queryExecution().sparkPlan().toString())
+    assert steps[-1] == "Exchange"
