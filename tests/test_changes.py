@@ -177,3 +177,14 @@ def test_intake_takes_every_line_once_across_stops(spark, sf001, monkeypatch):
     assert_same(taken.tables.read("quarantine"), sf001, intake.STREAM_INTAKE_QUARANTINE_SQL)
     aside = taken.tables.read("quarantine").select("intake_line").distinct().count()
     assert taken.tables.read("factsales").count() == lines.count() - aside
+
+
+def exchanges(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+
+
+def test_different_rows_are_dealt_once_on_each_side_of_the_join(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, "a"), (2, "b"), (None, "c")], "k bigint, t string")
+    found = changes.different_rows(rows, "k")
+    assert sorted(map(tuple, found.collect()), key=repr) == [(1, "a", None), (2, "a", True), (2, "b", True), (None, "c", None)]
+    assert exchanges(changes.different_rows(rows, "k")) == 2
