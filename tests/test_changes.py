@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tests.sql_check import assert_same, normalized
 from tillroll.operators import city_suggestions, history, restatements
 from tillroll.plans import changes, changes_sql, etl
-from tillroll.plans.warehouse import Warehouse
+from tillroll.plans.warehouse import Warehouse, prepare_rows
+from tillroll.schemas import STAR_SCHEMA
 from tillroll.session import run_dir, shared_dir
 from tillroll.sources.csv import read_dataset
 from tillroll.sources.tables import read_table
@@ -188,3 +189,12 @@ def test_different_rows_are_dealt_once_on_each_side_of_the_join(spark):
     found = changes.different_rows(rows, "k")
     assert sorted(map(tuple, found.collect()), key=repr) == [(1, "a", None), (2, "a", True), (2, "b", True), (None, "c", None)]
     assert exchanges(changes.different_rows(rows, "k")) == 2
+
+
+def test_repeats_are_removed_where_the_fact_is_clustered(spark):
+    row = (1, 20250101, 5, 7, 1, None)
+    sales = spark.createDataFrame([row, row, (None, *row[1:]), (None, *row[1:])], STAR_SCHEMA["factsales"].schema)
+    assert exchanges(prepare_rows("factsales", sales, True)) == 1
+    warehouse = Warehouse.fresh(spark)
+    warehouse.publish({"factsales": Change("replace", sales, distinct=True)})
+    assert sorted(map(tuple, warehouse.read("factsales").collect()), key=repr) == [row, (None, *row[1:])]
