@@ -30,22 +30,28 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def with_keys(docs: DataFrame) -> DataFrame:
     """Add ``_key``, never null and different for different documents: the id, or a hash of id
-    and text where the id is missing or several rows have it."""
+    and text where the id is missing or several rows have it. ``_alone`` tells that no other row
+    has the id, so none has the key."""
     shared = docs.groupBy(F.struct("doc_id").alias("_id")).count().where("count > 1").select("_id").checkpoint()
     if shared.count() <= jaccard_join.MOST_BROADCAST:
         shared = F.broadcast(shared)
-    alone = F.when(F.col("_shared").isNull(), F.col("doc_id"))
     return (docs.withColumn("_id", F.struct("doc_id")).join(shared.withColumn("_shared", F.lit(True)), "_id", "left")
-            .withColumn("_key", F.coalesce(alone, F.xxhash64("doc_id", "text"))).drop("_id", "_shared"))
+            .withColumn("_alone", F.col("_shared").isNull())
+            .withColumn("_key", F.coalesce(F.when(F.col("_alone"), F.col("doc_id")), F.xxhash64("doc_id", "text")))
+            .drop("_id", "_shared"))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies: the one with the smallest key, which is
-    its id unless that is missing or shared."""
+    its id unless that is missing or shared. The keys of the others go to all tasks, up to
+    ``MOST_BROADCAST`` of them, so that texts stay where they are; only rows that share an id move."""
     keyed = with_keys(docs)
-    kept = (jaccard_join.similar_documents(keyed.select(F.col("_key").alias("doc_id"), "text"))
-            .where("doc_id = component_id").select(F.col("doc_id").alias("_key")))
-    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
+    dropped = (jaccard_join.similar_documents(keyed.select(F.col("_key").alias("doc_id"), "text"))
+               .where("doc_id != component_id").select(F.col("doc_id").alias("_key")).distinct().checkpoint())
+    if dropped.count() <= jaccard_join.MOST_BROADCAST:
+        dropped = F.broadcast(dropped)
+    kept = keyed.join(dropped, "_key", "left_anti")
+    return kept.where("_alone").union(kept.where("NOT _alone").dropDuplicates(["_key"])).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

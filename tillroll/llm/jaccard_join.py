@@ -192,10 +192,10 @@ def near_copies(sets: DataFrame, documents: DataFrame, words: int, percent: int)
 
 
 def between_groups(rows: DataFrame) -> DataFrame:
-    """The rows of ``shingle``, ``same`` and ``leader`` whose shingle sets of several leaders have."""
+    """The rows of ``shingle``, ``same`` and ``leader`` whose shingle sets of several leaders have, each once."""
     group = Window.partitionBy("shingle")
     return (rows.withColumn("low", F.min("leader").over(group)).withColumn("high", F.max("leader").over(group))
-            .where("low != high").select("shingle", "same", "leader"))
+            .where("low != high").select("shingle", "same", "leader").distinct())
 
 
 def likely_sets(shared: DataFrame, own: DataFrame, percent: int) -> DataFrame:
@@ -208,17 +208,24 @@ def likely_sets(shared: DataFrame, own: DataFrame, percent: int) -> DataFrame:
     passage or a licence are left out here."""
     least = F.floor(F.floor(F.col("n") * percent / 100) * SPARE_PERCENT / 100) + 1
     sizes = own.select("same", "n").distinct()
-    able = shared.groupBy("same").agg(F.count_distinct("shingle").alias("met")).join(sizes, "same").where(F.col("met") >= least)
-    return between_groups(shared.join(able.select("same"), "same", "left_semi"))
+    met = F.count("*").over(Window.partitionBy("same"))
+    return between_groups(shared.join(sizes, "same").withColumn("met", met).where(F.col("met") >= least))
+
+
+def with_largest_group(shared: DataFrame) -> DataFrame:
+    """``shared`` with ``top``: the ``leader`` that has most sets at the row's shingle, and one of these
+    sets as ``other``. Rows that :func:`between_groups` has just brought together do not move again."""
+    group = Window.partitionBy("shingle", "leader")
+    top = F.max_by(F.struct("leader", "other"), F.struct("n", "leader")).over(Window.partitionBy("shingle"))
+    return (shared.withColumn("n", F.count("*").over(group))
+            .withColumn("other", F.min_by("same", F.xxhash64("shingle", "same")).over(group))
+            .withColumn("top", top).drop("n", "other"))
 
 
 def family_pairs(shared: DataFrame) -> DataFrame:
     """For each set ``a`` up to ``FAMILY_TRIES`` sets ``b`` of the group that it shares most shingles
-    with, among the groups that have most sets at one of its shingles."""
-    sets = shared.groupBy("shingle", "leader").agg(
-        F.count("*").alias("n"), F.min_by("same", F.xxhash64("shingle", "same")).alias("other"))
-    largest = sets.groupBy("shingle").agg(F.max_by(F.struct("leader", "other"), F.struct("n", "leader")).alias("top"))
-    met = (shared.join(largest, "shingle").where("leader != top.leader").groupBy("same", "top.leader")
+    with, among the groups that have most sets at one of its shingles; see :func:`with_largest_group`."""
+    met = (shared.where("leader != top.leader").groupBy("same", "top.leader")
            .agg(F.count("*").alias("n"), F.slice(F.sort_array(F.collect_set("top.other")), 1, FAMILY_TRIES).alias("others")))
     return (met.groupBy("same").agg(F.max_by("others", F.struct("n", "leader")).alias("others"))
             .select(F.col("same").alias("a"), F.explode("others").alias("b")))
@@ -301,7 +308,7 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable over links between
     documents whose sets of ``words``-grams have a Jaccard similarity of ``percent`` or more."""
     folder = run_dir(documents.sparkSession, "shingle-sets")
-    describe_sets(documents, words, percent, shingle_counts(documents, words)).write.parquet(folder)
+    describe_sets(documents, words, percent, shingle_counts(documents, words)).write.parquet(folder, compression="zstd")
     sets = documents.sparkSession.read.parquet(folder)
     near = near_copies(sets, documents, words, percent).checkpoint()
     leaders = near.select(F.col("a").alias("same"), F.col("b").alias("leader")).dropDuplicates(["same"])
@@ -309,15 +316,16 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
     own = sets.where("bits IS NOT NULL")
     shared = between_groups(own.select("same", "rare").join(leaders, "same", "left").select(
         "same", F.coalesce("leader", "same").alias("leader"), F.explode("rare").alias("shingle"))).checkpoint()
-    shared = likely_sets(shared, own, percent).checkpoint()
+    shared = with_largest_group(likely_sets(shared, own, percent)).checkpoint()
     marks = (own.select("same", "n", "bits").join(shared.select("same").distinct(), "same", "left_semi")
              .dropDuplicates(["same"]).checkpoint())
     for _ in range(FAMILY_ROUNDS):
         stars = possible_only(family_pairs(shared), marks, percent)
         near = near.union(similar_pairs(stars, sets, documents, words, percent)).checkpoint()
         groups = connected_components(near).select(F.col("id").alias("same"), "component_id")
-        shared = between_groups(shared.join(groups, "same", "left").select(
-            "shingle", "same", F.coalesce("component_id", "leader").alias("leader")))
+        groups = F.broadcast(groups) if near.count() <= MOST_BROADCAST else groups
+        shared = with_largest_group(between_groups(shared.join(groups, "same", "left").select(
+            "shingle", "same", F.coalesce("component_id", "leader").alias("leader"))))
     pairs = tree_pairs(one_for_equal_groups(shared), marks, percent)
     components = connected_components(near.union(similar_pairs(pairs, sets, documents, words, percent)))
     placed = (sets.select("doc_id", "n", "same").join(components, F.col("same") == F.col("id"), "left")
