@@ -29,10 +29,11 @@ def test_texts_do_not_move_when_near_copies_are_dropped(spark):
     shared_dir(spark)
     # Made-up texts; every fourth one is a near copy of the one before it.
     texts = [" ".join(f"{i - (i % 4 == 3)}-{k}" for k in range(60)) + " end" * (i % 4 == 3) for i in range(40)]
-    docs = spark.createDataFrame([(i, t, None, "a", len(t), "") for i, t in enumerate(texts)], SCHEMA).coalesce(1)
+    rows = list(enumerate(texts))[::-1]
+    docs = spark.createDataFrame([(i, t, None, "a", len(t), "") for i, t in rows], SCHEMA).coalesce(1)
     kept = corpus_pipeline.keep_one_of_similar(spark, docs, "")
-    # A shuffle would deal the rows anew and so change their order.
-    assert [(r.doc_id, r.text) for r in kept.collect()] == [(i, t) for i, t in enumerate(texts) if i % 4 != 3]
+    # A shuffle would deal or sort the rows anew and so change their order.
+    assert [(r.doc_id, r.text) for r in kept.collect()] == [(i, t) for i, t in rows if i % 4 != 3]
 
 
 def test_documents_stay_where_no_language_is_known(spark):
